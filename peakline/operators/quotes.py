@@ -32,6 +32,40 @@ QUOTE_COLUMNS = [
 ]
 
 
+def daily_candidates(quotes: DataFrame) -> DataFrame:
+    """Each quote as a candidate for its asset's daily price, with its cleaned price."""
+    return quotes.select(
+        "asset",
+        "date",
+        "quoted_at",
+        "received_at",
+        clean_price(F.col("adj_close")).alias("price"),
+        is_finite(F.col("adj_close")).alias("price_valid"),
+        "asset_class",
+    )
+
+
+def choose_daily(candidates: DataFrame) -> DataFrame:
+    """One candidate per (asset, date): latest quote time, then latest receipt, then greatest price.
+
+    The choice is a maximum, so applying it again to its own output together
+    with more candidates (a later batch, a replayed batch, copies) gives the
+    same answer as one pass over everything.
+    """
+    chosen = F.max(
+        F.struct("quoted_at", "received_at", "price", "price_valid", "asset_class")
+    ).alias("q")
+    return candidates.groupBy("asset", "date").agg(chosen).select(
+        "asset",
+        "date",
+        F.col("q.asset_class").alias("asset_class"),
+        F.col("q.price").alias("price"),
+        F.col("q.price_valid").alias("price_valid"),
+        F.col("q.quoted_at").alias("quoted_at"),
+        F.col("q.received_at").alias("received_at"),
+    )
+
+
 def daily_prices(quotes: DataFrame) -> DataFrame:
     """One clean price per asset and trading day.
 
@@ -42,28 +76,7 @@ def daily_prices(quotes: DataFrame) -> DataFrame:
     ``price_valid`` false. Exact copies cannot change a maximum, so they
     count once without a separate distinct.
     """
-    chosen = F.max(
-        F.struct(
-            F.col("quoted_at"),
-            F.col("received_at"),
-            clean_price(F.col("adj_close")).alias("price"),
-            is_finite(F.col("adj_close")).alias("price_valid"),
-            F.col("asset_class"),
-        )
-    ).alias("q")
-    return (
-        quotes.select("asset", "date", "quoted_at", "received_at", "adj_close", "asset_class")
-        .groupBy("asset", "date")
-        .agg(chosen)
-        .select(
-            "asset",
-            "date",
-            F.col("q.asset_class").alias("asset_class"),
-            F.col("q.price").alias("price"),
-            F.col("q.price_valid").alias("price_valid"),
-            F.col("q.quoted_at").alias("quoted_at"),
-        )
-    )
+    return choose_daily(daily_candidates(quotes)).drop("received_at")
 
 
 def current_quotes(quotes: DataFrame) -> DataFrame:
