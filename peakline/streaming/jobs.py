@@ -25,14 +25,16 @@ from peakline.streaming.upsert import bucket_of, merge_batch, read_buckets, repl
 N_BUCKETS = 16
 
 
-def file_stream(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+def file_stream(spark: SparkSession, schema: T.StructType, path: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema.
 
     ``path`` is a folder that receives new files, or ``folder/name.parquet``
     for one table file in a shared folder (read through a name filter, since
-    a file stream watches folders).
+    a file stream watches folders). ``max_files`` bounds the files per batch.
     """
     reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if path.endswith(".parquet"):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -51,14 +53,14 @@ def _current_reduce(n_buckets: int):
 
 def start_current_quotes(
     spark: SparkSession, quotes_path: str, table_path: str, checkpoint: str, n_buckets: int = N_BUCKETS,
-    available_now: bool = False,
+    available_now: bool = False, max_files: int | None = None,
 ):
     """Keep ``table_path`` equal to ``current_quotes`` over every quote file seen so far."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch, table_path, ["asset"], n_buckets, _current_reduce(n_buckets))
 
-    stream = file_stream(spark, QUOTES, quotes_path)
+    stream = file_stream(spark, QUOTES, quotes_path, max_files)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -75,7 +77,7 @@ def _daily_reduce(n_buckets: int):
 
 def start_monthly_series(
     spark: SparkSession, quotes_path: str, daily_path: str, series_path: str, checkpoint: str,
-    n_buckets: int = N_BUCKETS, available_now: bool = False,
+    n_buckets: int = N_BUCKETS, available_now: bool = False, max_files: int | None = None,
 ):
     """Keep ``series_path`` equal to ``monthly_series`` over every quote seen so far.
 
@@ -95,7 +97,7 @@ def start_monthly_series(
         series = se.monthly_series(daily).withColumn("bucket", bucket_of(["asset"], n_buckets))
         replace_buckets(series, series_path)
 
-    stream = file_stream(spark, QUOTES, quotes_path)
+    stream = file_stream(spark, QUOTES, quotes_path, max_files)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -140,7 +142,7 @@ def _typed_reduce(n_buckets: int):
 
 def start_ingest(
     spark: SparkSession, price_files_path: str, price_lines_path: str, out_dir: str, checkpoint: str,
-    n_buckets: int = N_BUCKETS, available_now: bool = False,
+    n_buckets: int = N_BUCKETS, available_now: bool = False, max_files: int | None = None,
 ):
     """Load price files continuously into ``out_dir/prices`` and ``out_dir/quarantine``.
 
@@ -184,8 +186,8 @@ def start_ingest(
         loaded = pfiles.latest_line_per_day(classified.where(F.col("reason").isNull()))
         merge_batch(loaded, prices_dir, ["asset"], n_buckets, _typed_reduce(n_buckets))
 
-    files_stream = _envelope(file_stream(spark, PRICE_FILES, price_files_path), "file")
-    lines_stream = _envelope(file_stream(spark, PRICE_LINES, price_lines_path), "line")
+    files_stream = _envelope(file_stream(spark, PRICE_FILES, price_files_path, max_files), "file")
+    lines_stream = _envelope(file_stream(spark, PRICE_LINES, price_lines_path, max_files), "line")
     writer = files_stream.unionByName(lines_stream).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint
     )
