@@ -206,23 +206,42 @@ def measure(sampled: DataFrame, keys: Sequence[str] = ASSET, rank_by: str = "dro
 # --------------------------------------------------------------------------- whole series
 
 
+def on_bad_prices(daily: DataFrame, on_bad: str = "zero") -> DataFrame:
+    """Apply a policy to rows whose price was invalid (``price_valid`` false).
+
+    ``"zero"`` keeps them at 0.0 (a total loss), ``"drop"`` removes them, and
+    ``"error"`` fails the job at the first such row.
+    """
+    if on_bad == "zero":
+        return daily
+    if on_bad == "drop":
+        return daily.where(F.col("price_valid"))
+    if on_bad == "error":
+        check = F.when(
+            ~F.col("price_valid"),
+            F.raise_error(F.concat(F.lit("bad price for "), F.col("asset"), F.lit(" on "), F.col("date").cast("string"))),
+        )
+        return daily.where(check.isNull())
+    raise ValueError(f"on_bad must be 'zero', 'drop' or 'error', not {on_bad!r}")
+
+
 def monthly_series(
     daily: DataFrame,
     begin: date | None = None,
     calendar: bool = False,
     drop_bad: bool = False,
     rank_by: str = "drop",
+    on_bad: str = "zero",
 ) -> DataFrame:
     """Daily prices to monthly points with peak, returns, drawdown and worst episode.
 
     ``begin`` keeps every row of its year and month (the backtest's start);
     ``calendar=True`` samples exactly one row per calendar month instead of
-    the month-number rule; ``drop_bad=True`` removes invalid prices before
-    sampling instead of reading them as a total loss.
+    the month-number rule; ``drop_bad=True`` (or ``on_bad="drop"``) removes
+    invalid prices before sampling instead of reading them as a total loss,
+    and ``on_bad="error"`` fails on the first invalid price.
     """
-    rows = daily.select("asset", "date", "price", "price_valid")
-    if drop_bad:
-        rows = rows.where(F.col("price_valid"))
+    rows = on_bad_prices(daily.select("asset", "date", "price", "price_valid"), "drop" if drop_bad else on_bad)
     sampled = sample_monthly_calendar(rows) if calendar else sample_monthly(rows, begin)
     return measure(sampled.select("asset", "date", "price"), rank_by=rank_by).select(*SERIES_COLUMNS)
 

@@ -15,9 +15,6 @@ Arrow-batched pandas UDF; dates and the line assembly stay JVM-side.
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,37 +22,58 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
-def double_text(x: float | None) -> str:
-    """Shortest round-trip text of a double in Java's ``Double.toString`` layout."""
-    if x is None:
-        return "null"
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    if x == 0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-    sign = "-" if x < 0 else ""
-    _, digits, exponent = Decimal(repr(abs(x))).as_tuple()
-    ds = "".join(map(str, digits)).rstrip("0")
-    exponent += len(digits) - len(ds)
-    ds = ds.lstrip("0")
-    point = len(ds) + exponent
-    if 1e-3 <= abs(x) < 1e7:
-        if point <= 0:
-            body = "0." + "0" * (-point) + ds
-        elif point >= len(ds):
-            body = ds + "0" * (point - len(ds)) + ".0"
+def _double_text_function():
+    """Build the formatter from nested functions only.
+
+    Spark ships a UDF to its Python workers by pickling it; nested functions
+    travel by value, so workers need no copy of this package installed.
+    """
+    import math as _math
+    from decimal import Decimal as _Decimal
+
+    def double_text(x):
+        if x is None:
+            return "null"
+        if _math.isnan(x):
+            return "NaN"
+        if _math.isinf(x):
+            return "Infinity" if x > 0 else "-Infinity"
+        if x == 0:
+            return "-0.0" if _math.copysign(1.0, x) < 0 else "0.0"
+        sign = "-" if x < 0 else ""
+        _, digits, exponent = _Decimal(repr(abs(x))).as_tuple()
+        ds = "".join(map(str, digits)).rstrip("0")
+        exponent += len(digits) - len(ds)
+        ds = ds.lstrip("0")
+        point = len(ds) + exponent
+        if 1e-3 <= abs(x) < 1e7:
+            if point <= 0:
+                body = "0." + "0" * (-point) + ds
+            elif point >= len(ds):
+                body = ds + "0" * (point - len(ds)) + ".0"
+            else:
+                body = ds[:point] + "." + ds[point:]
         else:
-            body = ds[:point] + "." + ds[point:]
-    else:
-        body = ds[0] + "." + (ds[1:] or "0") + "E" + str(point - 1)
-    return sign + body
+            body = ds[0] + "." + (ds[1:] or "0") + "E" + str(point - 1)
+        return sign + body
+
+    return double_text
+
+
+double_text = _double_text_function()
+double_text.__doc__ = "Shortest round-trip text of a double in Java's ``Double.toString`` layout."
+
+
+def _number_text_udf():
+    fmt = _double_text_function()
+
+    def number_text_batch(values: pd.Series) -> pd.Series:
+        return values.map(fmt)
+
+    return pandas_udf(number_text_batch, StringType())
 
 
-@pandas_udf(StringType())
-def _number_text(values: pd.Series) -> pd.Series:
-    return values.map(double_text)
+_number_text = _number_text_udf()
 
 
 def number_text(c: Column) -> Column:
