@@ -233,7 +233,10 @@ def compound_capital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdings_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    priced = _daily(spark, data_dir).select("asset").unionByName(_ingested(spark, data_dir).select("asset"))
+    # Every quote row gives its asset a daily price, so the feed's priced
+    # assets are simply the quote assets; no need to reduce the feed first.
+    feed = read_quotes(spark, data_dir).select("asset")
+    priced = feed.unionByName(_ingested(spark, data_dir).select("asset"))
     return pf.holdings_issues(read_holdings(spark, data_dir), priced)
 
 

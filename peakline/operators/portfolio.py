@@ -6,10 +6,10 @@ capital. The divisor always comes from holdings, never from the joined rows,
 so an asset with no row that month counts as idle cash.
 
 The join of holdings to series rows is an equi-join on asset. A popular
-asset is held by many portfolios, so the holdings side can be skewed; the
+asset is held by many portfolios, so the holdings side can be skewed: keys
+with many holdings are spread over several tasks (``spread_hot_keys``). The
 year and month filters of the backtest are written on the series columns so
-Catalyst pushes them below the join (and into the Parquet scan), and the
-remaining skew is the kind adaptive execution splits at run time.
+Catalyst pushes them below the join and into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peakline.operators.joins import spread_hot_keys
+
 WEIGHTED_COLUMNS = [
     "portfolio",
     "asset",
@@ -71,7 +73,7 @@ def weight_by_capital(series: DataFrame, holdings: DataFrame) -> DataFrame:
     totals = total_capital(holdings).select("portfolio", "total_capital")
     rows = series.select("asset", "date", "price", "ytd_pct", "drawdown_pct")
     return (
-        held.join(rows, "asset")
+        spread_hot_keys(held, rows, "asset", ["portfolio"])
         .join(totals, "portfolio")
         .select(
             "portfolio",
@@ -231,7 +233,7 @@ def holdings_issues(holdings: DataFrame, priced_assets: DataFrame) -> DataFrame:
         .when(F.col("_priced").isNull(), F.lit("no_prices"))
     )
     return (
-        counted.join(priced, "asset", "left")
+        spread_hot_keys(counted, priced, "asset", ["portfolio", "capital"], how="left")
         .select("portfolio", "asset", "capital", reason.alias("reason"), "n_copies")
         .where(F.col("reason").isNotNull())
     )

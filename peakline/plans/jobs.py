@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakline.operators import portfolio as pf
+from peakline.operators import quotes as qt
 from peakline.operators import series as se
 from peakline.plans.storage import checkpoint_root, persist
 from peakline.sources import export
 from peakline.sources import price_files as pfiles
 from peakline.sources.tables import PRICE_FILES, PRICE_LINES
+from peakline.streaming.upsert import bucket_of, merge_batch
 
 
 def run_backtest(
-    daily: DataFrame,
+    quotes: DataFrame,
     holdings: DataFrame,
     begin: date,
     end: date,
@@ -33,13 +35,13 @@ def run_backtest(
     years_path: str,
     bounds: str = "years",
 ) -> DataFrame:
-    """Backtest every portfolio; write the summary table and the yearly side output.
+    """Backtest every portfolio from raw quotes; write the summary and the yearly side output.
 
     The yearly rows are written first, and the summary is computed from the
     written rows, so the series and the capital join run once.
     """
-    spark = daily.sparkSession
-    years = pf.backtest_years(daily, holdings, begin, end, bounds)
+    spark = quotes.sparkSession
+    years = pf.backtest_years(qt.daily_prices(quotes), holdings, begin, end, bounds)
     years.write.mode("overwrite").parquet(years_path)
     written = spark.read.parquet(years_path)
     summary = pf.average_yield(pf.portfolio_summary(written)).select(*pf.BACKTEST_COLUMNS)
@@ -114,3 +116,48 @@ def run_export_series(daily: DataFrame, path: str) -> None:
 def run_export_yearly_series(daily: DataFrame, path: str, begin_year: int, end_year: int) -> None:
     """Write the yearly series with its worst episodes as text lines, one folder per asset."""
     export.write_lines(export.yearly_lines(se.yearly_series(daily, begin_year, end_year)), path)
+
+
+def run_current_quotes(quotes: DataFrame, table_path: str, n_buckets: int = 16) -> DataFrame:
+    """Upsert quotes into the current-quotes table keyed by asset and quote time.
+
+    The table is bucketed by asset; only buckets that receive quotes are
+    rewritten, and the merge keeps, per key, the latest received version, so
+    running it again with the same or older quotes changes nothing.
+    """
+    def reduce(rows: DataFrame) -> DataFrame:
+        return qt.current_quotes(rows.drop("bucket")).withColumn("bucket", bucket_of(["asset"], n_buckets))
+
+    merge_batch(quotes, table_path, ["asset"], n_buckets, reduce)
+    return quotes.sparkSession.read.parquet(table_path).select(*qt.QUOTE_COLUMNS)
+
+
+def _file_prices(spark: SparkSession, price_files_path: str, price_lines_path: str, quarantine_path: str) -> DataFrame:
+    files = spark.read.schema(PRICE_FILES).parquet(price_files_path)
+    lines = spark.read.schema(PRICE_LINES).parquet(price_lines_path)
+    classified = persist(pfiles.classified_lines(files, lines), checkpoint_root(spark), "file-lines")
+    classified.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason").write.mode(
+        "overwrite"
+    ).parquet(quarantine_path)
+    return pfiles.latest_line_per_day(classified.where(F.col("reason").isNull()))
+
+
+def run_file_monthly_series(
+    spark: SparkSession, price_files_path: str, price_lines_path: str, series_path: str, quarantine_path: str
+) -> DataFrame:
+    """Price files straight to the monthly series, partitioned by asset; rejected lines quarantined."""
+    prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path)
+    se.monthly_series(prices).repartition("asset").sortWithinPartitions("asset", "date").write.mode(
+        "overwrite"
+    ).partitionBy("asset").parquet(series_path)
+    return spark.read.parquet(series_path)
+
+
+def run_file_yearly_series(
+    spark: SparkSession, price_files_path: str, price_lines_path: str, series_path: str, quarantine_path: str,
+    begin_year: int, end_year: int,
+) -> DataFrame:
+    """Price files straight to the yearly series (with classes); rejected lines quarantined."""
+    prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path)
+    se.yearly_series(prices, begin_year, end_year).write.mode("overwrite").parquet(series_path)
+    return spark.read.parquet(series_path)

@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakline.operators.quotes import daily_prices
 from peakline.operators.allocation import OPTIMIZE_COLUMNS, climb, finish, initial_state, searches_with_totals
 from peakline.plans.storage import checkpoint_root, finished, fresh_path, list_children
 
@@ -60,13 +61,13 @@ def _initial(spark: SparkSession, daily: DataFrame, searches: DataFrame, state_d
 
 def run_optimize_allocation(
     spark: SparkSession,
-    daily: DataFrame,
+    quotes: DataFrame,
     searches: DataFrame,
     state_dir: str | None = None,
     long_only: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Hill-climb every search, writing state after each round; resume if state exists.
+    """Hill-climb every search from raw quotes, writing state after each round; resume if state exists.
 
     ``state_dir`` defaults to ``<spark.checkpoint.dir>/allocation_search``; pass
     the same folder to resume. With ``output`` the result rows are also
@@ -75,7 +76,7 @@ def run_optimize_allocation(
     state_dir = (state_dir or f"{checkpoint_root(spark)}/allocation_search").rstrip("/")
     last = _last_round(spark, state_dir)
     if last is None:
-        state, r = _initial(spark, daily, searches, state_dir), 0
+        state, r = _initial(spark, daily_prices(quotes), searches, state_dir), 0
     else:
         r, path = last
         state = spark.read.parquet(path)

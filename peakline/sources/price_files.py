@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakline.functions.text import field, is_blank, known_layout, parse_date, parse_decimal
+from peakline.operators.joins import spread_hot_keys
+
+# Lines per chunk when finding out-of-order lines, so no window holds a whole file.
+ORDER_CHUNK = 1 << 16
 
 DATE_FIELD = 0
 PRICE_FIELD = 5
@@ -75,7 +79,7 @@ def classified_lines(price_files: DataFrame, price_lines: DataFrame) -> DataFram
     files = manifest(price_files).select(
         "path", "file_id", "asset", "asset_class", "date_format", "registered_at", F.lit(True).alias("_listed")
     )
-    lines = drop_blank_lines(price_lines).join(files, "path", "left")
+    lines = spread_hot_keys(drop_blank_lines(price_lines), files, "path", ["line_no"], how="left")
     date_text = field(F.col("value"), DATE_FIELD)
     price_text = field(F.col("value"), PRICE_FIELD)
     price, valid = parse_decimal(price_text)
@@ -111,10 +115,10 @@ def file_load_report(price_files: DataFrame, price_lines: DataFrame) -> DataFram
     """Per listed file: line counts by outcome, date range and out-of-order lines.
 
     A parsed line is out of order when its date is not later than the date
-    of some earlier parsed line of the file (by line number). One window per
-    file gives the running maximum of earlier dates, and the per-file
-    aggregate that follows reuses the window's partitioning, so the whole
-    report costs one shuffle of the lines.
+    of some earlier parsed line of the file (by line number). The running
+    maximum of earlier dates is found in two parts so that no window holds a
+    whole file: within chunks of ``ORDER_CHUNK`` lines, and over the much
+    smaller table of per-chunk maxima of earlier chunks.
     """
     files = manifest(price_files).select("file_id", "path", "asset", "date_format")
     blank = is_blank(F.col("value"))
@@ -126,10 +130,17 @@ def file_load_report(price_files: DataFrame, price_lines: DataFrame) -> DataFram
         F.when(~blank, parse_date(field(F.col("value"), DATE_FIELD), F.col("date_format"))).alias("date"),
         valid.alias("price_valid"),
     )
-    earlier = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(ORDER_CHUNK)))
+    before = Window.partitionBy("path", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_before = Window.partitionBy("path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = lines.groupBy("path", "_chunk").agg(F.max("date").alias("_chunk_max")).select(
+        "path", "_chunk", F.max("_chunk_max").over(chunk_before).alias("_earlier_chunks")
+    )
     parsed = F.col("date").isNotNull()
     stats = (
-        lines.withColumn("_prior", F.max("date").over(earlier))
+        lines.withColumn("_in_chunk", F.max("date").over(before))
+        .join(chunks, ["path", "_chunk"])
+        .withColumn("_prior", F.greatest("_in_chunk", "_earlier_chunks"))
         .groupBy("path")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),

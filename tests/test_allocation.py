@@ -165,8 +165,14 @@ def test_search_round_is_the_first_round(spark, two_assets):
 def test_persisted_search_equals_fold_and_resumes(spark, two_assets, scratch_dir):
     searches = _searches(spark)
     fold = sorted(al.optimize_allocation(two_assets, searches).collect())
+    quotes = two_assets.select(
+        "asset", "asset_class", "date", *[F.col("price").alias(c) for c in ("open", "high", "low", "close", "adj_close")],
+        F.lit(None).cast("long").alias("volume"),
+        F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(" 17:30:00"))).alias("quoted_at"),
+        F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(" 19:00:00"))).alias("received_at"),
+    )
     state = f"{scratch_dir}/search"
-    first = sorted(run_optimize_allocation(spark, two_assets, searches, state_dir=state).collect())
+    first = sorted(run_optimize_allocation(spark, quotes, searches, state_dir=state).collect())
     assert first == fold
-    again = sorted(run_optimize_allocation(spark, two_assets, searches, state_dir=state).collect())
+    again = sorted(run_optimize_allocation(spark, quotes, searches, state_dir=state).collect())
     assert again == fold

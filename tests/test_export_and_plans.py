@@ -10,7 +10,13 @@ import pytest
 import peakline.catalog as catalog
 from conftest import d
 from peakline.operators import series as se
-from peakline.plans.jobs import run_backtest, run_export_series, run_monthly_series
+from peakline.plans.jobs import (
+    run_backtest,
+    run_current_quotes,
+    run_export_series,
+    run_file_monthly_series,
+    run_monthly_series,
+)
 from peakline.sources import export
 
 DAILY_SCHEMA = "asset string, date date, price double, price_valid boolean, asset_class string"
@@ -53,7 +59,7 @@ def test_export_writes_one_folder_per_asset_in_date_order(spark, scratch_dir):
 
 def test_backtest_job_writes_summary_and_years(spark, data_root, scratch_dir):
     data = os.path.join(data_root, "sf0.001")
-    summary = run_backtest(catalog.daily_prices(spark, data), catalog.read_holdings(spark, data),
+    summary = run_backtest(catalog.read_quotes(spark, data), catalog.read_holdings(spark, data),
                            catalog.BACKTEST_BEGIN, catalog.BACKTEST_END, f"{scratch_dir}/summary", f"{scratch_dir}/years")
     assert sorted(summary.collect()) == sorted(catalog.backtest(spark, data).collect())
     assert spark.read.parquet(f"{scratch_dir}/years").count() == catalog.portfolio_years(spark, data).count()
@@ -67,6 +73,28 @@ def test_monthly_series_job_partitions_by_asset(spark, data_root, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/report").count() == catalog.worst_drawdown_report(spark, data).count()
 
 
+def test_current_quotes_upsert_is_idempotent(spark, data_root, scratch_dir):
+    data = os.path.join(data_root, "odd")
+    quotes = catalog.read_quotes(spark, data)
+    half = quotes.where("received_at < '2010-01-01'")
+    table = f"{scratch_dir}/current"
+    run_current_quotes(half, table)
+    run_current_quotes(quotes, table)
+    final = run_current_quotes(half, table)
+    assert final.count() == catalog.current_quotes(spark, data).count()
+    assert final.select("asset", "quoted_at", "received_at").exceptAll(
+        catalog.current_quotes(spark, data).select("asset", "quoted_at", "received_at")
+    ).count() == 0
+
+
+def test_file_monthly_series_job(spark, data_root, scratch_dir):
+    data = os.path.join(data_root, "sf0.001")
+    written = run_file_monthly_series(spark, f"{data}/price_files.parquet", f"{data}/price_lines.parquet",
+                                      f"{scratch_dir}/series", f"{scratch_dir}/quarantine")
+    assert written.count() == catalog.file_monthly_series(spark, data).count()
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == catalog.rejected_lines(spark, data).count()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

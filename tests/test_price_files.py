@@ -112,3 +112,12 @@ def test_run_ingest_writes_and_reruns_the_same_table(spark, scratch_dir):
     assert first == second
     assert spark.read.parquet(f"{scratch_dir}/rejected").collect()[0]["file_id"] == 4
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == pf.rejected_lines(files, lines).count()
+
+
+def test_out_of_order_count_does_not_depend_on_chunking(spark, data_root, monkeypatch):
+    data = f"{data_root}/odd"
+    files = spark.read.parquet(f"{data}/price_files.parquet")
+    lines = spark.read.parquet(f"{data}/price_lines.parquet")
+    whole = sorted(pf.file_load_report(files, lines).collect())
+    monkeypatch.setattr(pf, "ORDER_CHUNK", 3)
+    assert sorted(pf.file_load_report(files, lines).collect()) == whole
