@@ -170,6 +170,10 @@ def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _yearly(spark, data_dir)
 
 
+def asset_yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return se.asset_yearly_returns(_daily(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- portfolios
 
 
@@ -206,6 +210,10 @@ def portfolio_monthly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.portfolio_monthly_view(portfolio_months(spark, data_dir))
 
 
+def portfolio_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.portfolio_contributions(union_in_range(spark, data_dir))
+
+
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.portfolio_summary(portfolio_years(spark, data_dir))
 

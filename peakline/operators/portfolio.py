@@ -237,3 +237,22 @@ def holdings_issues(holdings: DataFrame, priced_assets: DataFrame) -> DataFrame:
         .select("portfolio", "asset", "capital", reason.alias("reason"), "n_copies")
         .where(F.col("reason").isNotNull())
     )
+
+
+def portfolio_contributions(in_range: DataFrame) -> DataFrame:
+    """Each held asset's share of its portfolio's year-end return and drawdown.
+
+    From the December rows of the weighted series: ``return_pct`` is the
+    asset's weighted year-to-date return over the portfolio's total capital,
+    ``drawdown_pct`` likewise. Summed over a portfolio's assets they give the
+    portfolio's yearly figures.
+    """
+    december = in_range.where(F.month("date") == 12)
+    return december.select(
+        "portfolio",
+        F.year("date").alias("year"),
+        "asset",
+        "capital",
+        F.try_divide(F.col("weighted_ytd"), F.col("total_capital")).alias("return_pct"),
+        F.try_divide(F.col("weighted_drawdown"), F.col("total_capital")).alias("drawdown_pct"),
+    )

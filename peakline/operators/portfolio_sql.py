@@ -111,3 +111,13 @@ growth AS (
 )
 SELECT portfolio, year, return_pct, total_capital * factor AS capital FROM growth"""
 )
+
+PORTFOLIO_CONTRIBUTIONS = (
+    "WITH "
+    + BACKTEST_CTES
+    + """
+SELECT portfolio, CAST(year(date) AS INTEGER) AS year, asset, capital,
+       CASE WHEN total_capital <> 0 THEN weighted_ytd / total_capital END AS return_pct,
+       CASE WHEN total_capital <> 0 THEN weighted_drawdown / total_capital END AS drawdown_pct
+FROM in_range WHERE month(date) = 12"""
+)

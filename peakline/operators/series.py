@@ -329,3 +329,27 @@ def asset_risk_report(series: DataFrame) -> DataFrame:
         F.col("last.worst_trough_date").alias("worst_trough_date"),
         "n_points",
     )
+
+
+def asset_yearly_returns(daily: DataFrame) -> DataFrame:
+    """Per asset and calendar year: first and last price, the year's return and trading days.
+
+    ``return_pct`` runs from the year's first to its last daily price (null
+    when the first price is 0). One grouped aggregate; the first and last
+    rows come from min and max over (date, price) structs.
+    """
+    agg = daily.groupBy("asset", F.year("date").alias("year")).agg(
+        F.min(F.struct("date", "price")).alias("first"),
+        F.max(F.struct("date", "price")).alias("last"),
+        F.count(F.lit(1)).alias("n_days"),
+    )
+    return agg.select(
+        "asset",
+        "year",
+        F.col("first.date").alias("first_date"),
+        F.col("last.date").alias("last_date"),
+        F.col("first.price").alias("first_price"),
+        F.col("last.price").alias("last_price"),
+        pct_change(F.col("last.price"), F.col("first.price")).alias("return_pct"),
+        "n_days",
+    )

@@ -192,3 +192,16 @@ year_points AS (
 )
 
 YEARLY_SERIES = "WITH " + YEARLY_SERIES_CTE + f"\nSELECT {YEARLY_SELECT} FROM yearly"
+
+ASSET_YEARLY_RETURNS = (
+    "WITH "
+    + DAILY_PRICES_CTE
+    + """
+SELECT asset, CAST(year(date) AS INTEGER) AS year,
+       min(date) AS first_date, max(date) AS last_date,
+       arg_min(price, date) AS first_price, arg_max(price, date) AS last_price,
+       CASE WHEN arg_min(price, date) <> 0
+            THEN (arg_max(price, date) - arg_min(price, date)) / arg_min(price, date) * 100 END AS return_pct,
+       count(*) AS n_days
+FROM daily GROUP BY asset, year(date)"""
+)

@@ -40,6 +40,7 @@ def all_sql() -> dict[str, str]:
         "max_drawdown_report": se.MAX_DRAWDOWN_REPORT,
         "asset_risk_report": se.ASSET_RISK_REPORT,
         "yearly_series": se.YEARLY_SERIES,
+        "asset_yearly_returns": se.ASSET_YEARLY_RETURNS,
         "total_capital": pf.TOTAL_CAPITAL,
         "filter_backtest_years": pf.FILTER_BACKTEST_YEARS,
         "weight_by_capital": pf.WEIGHT_BY_CAPITAL,
@@ -49,6 +50,7 @@ def all_sql() -> dict[str, str]:
         "portfolio_years": pf.PORTFOLIO_YEARS,
         "portfolio_monthly_view": pf.PORTFOLIO_MONTHLY_VIEW,
         "portfolio_summary": pf.PORTFOLIO_SUMMARY,
+        "portfolio_contributions": pf.PORTFOLIO_CONTRIBUTIONS,
         "average_yield": pf.AVERAGE_YIELD,
         "backtest": pf.BACKTEST,
         "backtest_date_bounds": pf.BACKTEST_DATE_BOUNDS,

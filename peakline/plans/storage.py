@@ -1,7 +1,8 @@
 """Where jobs keep intermediate state, and how they find finished work.
 
 State goes under the session's ``spark.checkpoint.dir``, the shared folder
-the cluster names for reliable checkpoints; it is never invented here. A
+the cluster names for reliable checkpoints (see ``checkpoint_root`` for a
+session that names none). A
 finished write is recognised by Spark's ``_SUCCESS`` marker, so a job that
 died mid-write leaves a folder that is simply not trusted. Nothing is ever
 deleted: each attempt writes a fresh folder.
@@ -15,10 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raise if the session has none."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only when the session names none, a folder under the session's table
+    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    registered as the checkpoint folder, so ``Dataset.checkpoint`` works too.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(root)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

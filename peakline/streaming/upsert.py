@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakline.plans.storage import list_children
+from peakline.plans.storage import checkpoint_root, list_children
 
 
 def bucket_of(keys: Sequence[str], n_buckets: int):
@@ -61,6 +61,7 @@ def merge_batch(
     ``reduce`` maps a frame of table-shaped rows (including ``bucket``) to one
     row per key and must be idempotent (reduce(reduce(x) + x) == reduce(x)).
     """
+    checkpoint_root(batch.sparkSession)
     rows = batch.withColumn("bucket", bucket_of(bucket_keys, n_buckets))
     buckets = touched_buckets(rows)
     if not buckets:

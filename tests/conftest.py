@@ -7,8 +7,6 @@ is unset.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
@@ -49,26 +47,3 @@ def data_root() -> str:
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="peakline-run-")
-
-
-def d(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)
-
-
-def close(a, b, tol: float = 1e-9) -> bool:
-    if a is None or b is None:
-        return a is b
-    if isinstance(a, float) and isinstance(b, float):
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
-    return a == b
-
-
-def rows_by(df, *key):
-    """Collect a DataFrame into a dict keyed by the given columns."""
-    out = {}
-    for r in df.collect():
-        k = tuple(r[c] for c in key)
-        out[k if len(k) > 1 else k[0]] = r.asDict()
-    return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import close, d, rows_by
+from helpers import close, d, rows_by
 from peakline.operators import allocation as al
 from peakline.operators import series as se
 from peakline.plans.search import run_optimize_allocation

@@ -8,7 +8,7 @@ import re
 import pytest
 
 import peakline.catalog as catalog
-from conftest import d
+from helpers import d
 from peakline.operators import series as se
 from peakline.plans.jobs import (
     run_backtest,

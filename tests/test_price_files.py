@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import d, rows_by
+from helpers import d, rows_by
 from peakline.plans.jobs import run_ingest
 from peakline.sources import price_files as pf
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import close, d, rows_by
+from helpers import close, d, rows_by
 from peakline.operators import portfolio as pf
 from peakline.operators import series as se
 
@@ -177,3 +177,24 @@ def test_compound_capital_ratio(spark):
     totals = spark.createDataFrame([(1, 1000.0, 1)], "portfolio long, total_capital double, n_assets long")
     out = pf.compound_capital(years, totals).orderBy("year").collect()
     assert [round(r["capital"], 9) for r in out] == [1100.0, 1100.0, 550.0]
+
+
+def test_contributions_add_up_to_the_portfolio_year(spark, data_root):
+    import peakline.catalog as catalog
+
+    data = f"{data_root}/sf0.01"
+    parts = catalog.portfolio_contributions(spark, data).groupBy("portfolio", "year").agg(
+        F.sum("return_pct").alias("r"), F.sum("drawdown_pct").alias("dd")
+    )
+    years = rows_by(catalog.portfolio_years(spark, data), "portfolio", "year")
+    summed = rows_by(parts, "portfolio", "year")
+    assert set(summed) == set(years)
+    for key, row in summed.items():
+        assert close(row["r"], years[key]["return_pct"]) and close(row["dd"], years[key]["drawdown_pct"])
+
+
+def test_yearly_returns_run_from_first_to_last_price(spark):
+    rows = [("2008-01-02", 100), ("2008-06-01", 50), ("2008-12-30", 120), ("2009-01-05", 0), ("2009-03-01", 10)]
+    out = rows_by(se.asset_yearly_returns(daily(spark, rows)), "year")
+    assert close(out[2008]["return_pct"], 20.0) and out[2008]["n_days"] == 3
+    assert out[2009]["return_pct"] is None and out[2009]["last_price"] == 10.0

@@ -12,7 +12,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import close
+from helpers import close
 from peakline.operators import series as se
 
 DAILY_SCHEMA = "asset string, date date, price double, price_valid boolean, asset_class string"
