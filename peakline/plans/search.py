@@ -66,12 +66,15 @@ def run_optimize_allocation(
     state_dir: str | None = None,
     long_only: bool = False,
     output: str | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Hill-climb every search from raw quotes, writing state after each round; resume if state exists.
 
     ``state_dir`` defaults to ``<spark.checkpoint.dir>/allocation_search``; pass
     the same folder to resume. With ``output`` the result rows are also
-    written there as Parquet (one row per search).
+    written there as Parquet (one row per search). ``stop_after`` runs at
+    most that many rounds in this call (a time-boxed run); the result then
+    reflects the last finished round, and a later call carries on.
     """
     state_dir = (state_dir or f"{checkpoint_root(spark)}/allocation_search").rstrip("/")
     last = _last_round(spark, state_dir)
@@ -80,7 +83,8 @@ def run_optimize_allocation(
     else:
         r, path = last
         state = spark.read.parquet(path)
-    while True:
+    ran = 0
+    while stop_after is None or ran < stop_after:
         active = state.where(~F.col("state.done") & (F.col("max_rounds") > F.col("state.rounds"))).count()
         if active == 0:
             break
@@ -89,6 +93,7 @@ def run_optimize_allocation(
         step = climb(F.col("state"), rnd, F.col("draw_key"), F.col("totals"), F.col("goal"), long_only)
         advanced = state.withColumn("state", F.when(rnd <= F.col("max_rounds"), step).otherwise(F.col("state")))
         state = _write(advanced, fresh_path(state_dir, f"round-{r:05d}"))
+        ran += 1
     result = state.select(*finish()).select(*OPTIMIZE_COLUMNS)
     if output:
         result.write.mode("overwrite").parquet(output)

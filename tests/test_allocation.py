@@ -172,7 +172,9 @@ def test_persisted_search_equals_fold_and_resumes(spark, two_assets, scratch_dir
         F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(" 19:00:00"))).alias("received_at"),
     )
     state = f"{scratch_dir}/search"
-    first = sorted(run_optimize_allocation(spark, quotes, searches, state_dir=state).collect())
-    assert first == fold
+    partial = rows_by(run_optimize_allocation(spark, quotes, searches, state_dir=state, stop_after=2), "search_id")
+    assert max(r["rounds_run"] for r in partial.values()) <= 2
+    resumed = sorted(run_optimize_allocation(spark, quotes, searches, state_dir=state).collect())
+    assert resumed == fold
     again = sorted(run_optimize_allocation(spark, quotes, searches, state_dir=state).collect())
     assert again == fold

@@ -121,3 +121,27 @@ def test_out_of_order_count_does_not_depend_on_chunking(spark, data_root, monkey
     whole = sorted(pf.file_load_report(files, lines).collect())
     monkeypatch.setattr(pf, "ORDER_CHUNK", 3)
     assert sorted(pf.file_load_report(files, lines).collect()) == whole
+
+
+def test_text_files_become_numbered_lines(spark, scratch_dir):
+    from peakline.sources.text_files import read_price_lines
+
+    # Made-up price files for the test: a header, a blank line, CR endings and no final newline.
+    with open(f"{scratch_dir}/a.csv", "w", newline="") as f:
+        f.write("Date,Open,High,Low,Close,Adj Close\r\n2011-03-14,1,1,1,1,87\r\n\r\n2011-03-15,1,1,1,1,88\r\n")
+    with open(f"{scratch_dir}/b.csv", "w", newline="") as f:
+        f.write("14/3/2011,1,1,1, 1 , 87\n\n15/3/2011,1,1,1,1,88")
+    with open(f"{scratch_dir}/notes.txt", "w") as f:
+        f.write("not a price file\n")
+    lines = read_price_lines(spark, scratch_dir, path_glob="*.csv")
+    got = {(r["path"].rsplit("/", 1)[1], r["line_no"]): r["value"] for r in lines.collect()}
+    assert got == {
+        ("a.csv", 1): "Date,Open,High,Low,Close,Adj Close\r",
+        ("a.csv", 2): "2011-03-14,1,1,1,1,87\r",
+        ("a.csv", 3): "\r",
+        ("a.csv", 4): "2011-03-15,1,1,1,1,88\r",
+        ("b.csv", 1): "14/3/2011,1,1,1, 1 , 87",
+        ("b.csv", 2): "",
+        ("b.csv", 3): "15/3/2011,1,1,1,1,88",
+    }
+    assert pf.drop_blank_lines(lines).count() == 5
