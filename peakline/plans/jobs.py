@@ -161,3 +161,21 @@ def run_file_yearly_series(
     prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path)
     se.yearly_series(prices, begin_year, end_year).write.mode("overwrite").parquet(series_path)
     return spark.read.parquet(series_path)
+
+
+def run_daily_prices(quotes: DataFrame, table: str, n_buckets: int = 64) -> DataFrame:
+    """Write daily prices as a table bucketed and sorted by asset; return it.
+
+    Every series job windows by asset, so a daily table bucketed on asset lets
+    them read it with no shuffle: the buckets already hold each asset's rows
+    together. ``table`` is a catalog table name; it is replaced.
+    """
+    spark = quotes.sparkSession
+    (
+        qt.daily_prices(quotes)
+        .write.mode("overwrite")
+        .bucketBy(n_buckets, "asset")
+        .sortBy("asset", "date")
+        .saveAsTable(table)
+    )
+    return spark.table(table)

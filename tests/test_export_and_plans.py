@@ -13,6 +13,7 @@ from peakline.operators import series as se
 from peakline.plans.jobs import (
     run_backtest,
     run_current_quotes,
+    run_daily_prices,
     run_export_series,
     run_file_monthly_series,
     run_monthly_series,
@@ -95,6 +96,14 @@ def test_file_monthly_series_job(spark, data_root, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == catalog.rejected_lines(spark, data).count()
 
 
+def test_bucketed_daily_prices_need_no_shuffle_for_series(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    daily = run_daily_prices(catalog.read_quotes(spark, data), "daily_prices_bucketed", 4)
+    series = se.monthly_series(daily)
+    assert "Exchange" not in _plan(series)
+    assert sorted(series.collect()) == sorted(catalog.monthly_series(spark, data).collect())
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
