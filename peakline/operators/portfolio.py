@@ -33,32 +33,36 @@ WEIGHTED_COLUMNS = [
 ]
 
 
-def clean_holdings(holdings: DataFrame) -> DataFrame:
-    """Exact copies once, null capital ignored, lots of one asset added up.
+def holdings_lots(holdings: DataFrame) -> DataFrame:
+    """Capital per (portfolio, asset): exact copies once, lots added, nulls ignored.
 
-    Zero and negative capital count as given; tickers are matched as written.
+    Holdings are hash-partitioned by portfolio once; removing copies, adding
+    lots and the per-portfolio totals taken later all group by keys that
+    include the portfolio, so they reuse that partitioning without another
+    shuffle. The capital is null when no row of the pair has one.
     """
     return (
-        holdings.distinct()
-        .where(F.col("capital").isNotNull())
+        holdings.repartition("portfolio")
+        .distinct()
         .groupBy("portfolio", "asset")
         .agg(F.sum("capital").alias("capital"))
     )
 
 
+def clean_holdings(holdings: DataFrame) -> DataFrame:
+    """Held assets with capital; zero and negative capital count as given."""
+    return holdings_lots(holdings).where(F.col("capital").isNotNull())
+
+
 def total_capital(holdings: DataFrame) -> DataFrame:
     """Total money per portfolio from holdings alone, priced or not.
 
     Null when no row of the portfolio has capital; ``n_assets`` counts the
     distinct tickers among rows with capital.
     """
-    return (
-        holdings.distinct()
-        .groupBy("portfolio")
-        .agg(
-            F.sum("capital").alias("total_capital"),
-            F.count_distinct(F.when(F.col("capital").isNotNull(), F.col("asset"))).alias("n_assets"),
-        )
+    return holdings_lots(holdings).groupBy("portfolio").agg(
+        F.sum("capital").alias("total_capital"),
+        F.count("capital").alias("n_assets"),
     )
 
 
@@ -69,12 +73,13 @@ def weight_by_capital(series: DataFrame, holdings: DataFrame) -> DataFrame:
     ``weighted_drawdown = drawdown_pct * capital``; ``total_capital`` is the
     portfolio's. Held tickers without prices give no rows.
     """
-    held = clean_holdings(holdings)
-    totals = total_capital(holdings).select("portfolio", "total_capital")
+    lots = holdings_lots(holdings)
+    held = lots.where(F.col("capital").isNotNull()).withColumn(
+        "total_capital", F.sum("capital").over(Window.partitionBy("portfolio"))
+    )
     rows = series.select("asset", "date", "price", "ytd_pct", "drawdown_pct")
     return (
         spread_hot_keys(held, rows, "asset", ["portfolio"])
-        .join(totals, "portfolio")
         .select(
             "portfolio",
             "asset",
@@ -233,7 +238,7 @@ def holdings_issues(holdings: DataFrame, priced_assets: DataFrame) -> DataFrame:
         .when(F.col("_priced").isNull(), F.lit("no_prices"))
     )
     return (
-        spread_hot_keys(counted, priced, "asset", ["portfolio", "capital"], how="left")
+        counted.join(priced, "asset", "left")
         .select("portfolio", "asset", "capital", reason.alias("reason"), "n_copies")
         .where(F.col("reason").isNotNull())
     )

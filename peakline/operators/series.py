@@ -193,14 +193,57 @@ def with_running_worst(df: DataFrame, keys: Sequence[str] = ASSET, rank_by: str
     )
 
 
+def _worst_entry(rank_by: str):
+    lost = F.col("drop") > 0
+    fields = [(-_days(F.col("date"))).alias("d"), F.col("drop").alias("x"), F.col("drawdown_pct").alias("pct"),
+              F.col("peak_date").alias("pd"), F.col("date").alias("td")]
+    if rank_by == "drop":
+        return F.when(lost, F.struct(F.col("drop").alias("k"), *fields))
+    if rank_by == "pct":
+        return F.when(lost & F.col("drawdown_pct").isNotNull(), F.struct(F.col("drawdown_pct").alias("k"), *fields))
+    raise ValueError(f"rank_by must be 'drop' or 'pct', not {rank_by!r}")
+
+
 def measure(sampled: DataFrame, keys: Sequence[str] = ASSET, rank_by: str = "drop", ytd: bool = True) -> DataFrame:
-    """All series measures over already-sampled rows, in one ordered pass."""
-    out = with_running_peak(sampled, keys)
-    out = with_period_return(out, keys)
+    """All series measures over already-sampled rows, in one ordered pass.
+
+    The same quantities as ``with_running_peak``, ``with_period_return``,
+    ``with_ytd_return``, ``with_drawdown`` and ``with_running_worst`` applied
+    in turn, grouped into a few projections (window functions of one stage
+    share one window operator) so the plan stays small.
+    """
+    run, ordered = _so_far(keys), _ordered(keys)
+    out = sampled.withColumns({
+        "_best": F.max(F.struct(F.col("price").alias("p"), (-_days(F.col("date"))).alias("d"))).over(run),
+        "_prev": F.lag("price").over(ordered),
+        "_prev_date": F.lag("date").over(ordered),
+    })
+    out = out.withColumns({
+        "peak": F.greatest(F.lit(0.0), F.col("_best.p")),
+        "peak_date": F.when(F.col("_best.p") > 0, F.date_from_unix_date(-F.col("_best.d"))),
+        "_r": pct_change(F.col("price"), F.col("_prev")),
+        "_ys": F.col("_prev_date").isNull() | (F.year("_prev_date") != F.year("date")),
+    })
+    stage = {"return_pct": _carry_forward(F.col("_r"), keys)}
+    if ytd:
+        stage["_base"] = F.last(F.when(F.col("_ys"), F.col("price")), ignorenulls=True).over(run)
+    out = out.withColumns(stage)
+    stage = {"drop": F.col("peak") - F.col("price"),
+             "drawdown_pct": F.try_divide(F.col("peak") - F.col("price"), F.col("peak")) * F.lit(100.0)}
+    if ytd:
+        stage["_y"] = pct_change(F.col("price"), F.col("_base"))
+    out = out.withColumns(stage)
+    stage = {"_w": F.max(_worst_entry(rank_by)).over(run)}
     if ytd:
-        out = with_ytd_return(out, keys)
-    out = with_drawdown(out)
-    return with_running_worst(out, keys, rank_by)
+        stage["ytd_pct"] = _carry_forward(F.col("_y"), keys)
+    out = out.withColumns(stage)
+    out = out.withColumns({
+        "worst_drop": F.coalesce(F.col("_w.x"), F.lit(0.0)),
+        "worst_drawdown_pct": F.when(F.col("_w").isNull(), F.lit(0.0)).otherwise(F.col("_w.pct")),
+        "worst_peak_date": F.col("_w.pd"),
+        "worst_trough_date": F.col("_w.td"),
+    })
+    return out.drop("_best", "_prev", "_prev_date", "_r", "_ys", "_base", "_y", "_w")
 
 
 # --------------------------------------------------------------------------- whole series

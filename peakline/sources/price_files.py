@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakline.functions.text import field, is_blank, known_layout, parse_date, parse_decimal
-from peakline.operators.joins import spread_hot_keys
 
 # Lines per chunk when finding out-of-order lines, so no window holds a whole file.
 ORDER_CHUNK = 1 << 16
@@ -79,7 +78,9 @@ def classified_lines(price_files: DataFrame, price_lines: DataFrame) -> DataFram
     files = manifest(price_files).select(
         "path", "file_id", "asset", "asset_class", "date_format", "registered_at", F.lit(True).alias("_listed")
     )
-    lines = spread_hot_keys(drop_blank_lines(price_lines), files, "path", ["line_no"], how="left")
+    # One manifest row per path: a huge file costs its lines' worth of work,
+    # nothing more, and a skewed partition is split by adaptive execution.
+    lines = drop_blank_lines(price_lines).join(files, "path", "left")
     date_text = field(F.col("value"), DATE_FIELD)
     price_text = field(F.col("value"), PRICE_FIELD)
     price, valid = parse_decimal(price_text)
