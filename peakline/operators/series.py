@@ -159,6 +159,19 @@ def with_drawdown(df: DataFrame) -> DataFrame:
     )
 
 
+def _worst_entry(rank_by: str):
+    """What a row offers as the worst episode: a struct ordered by the ranking
+    measure, then by the earlier date; null for rows that cannot compete."""
+    lost = F.col("drop") > 0
+    fields = [(-_days(F.col("date"))).alias("d"), F.col("drop").alias("x"), F.col("drawdown_pct").alias("pct"),
+              F.col("peak_date").alias("pd"), F.col("date").alias("td")]
+    if rank_by == "drop":
+        return F.when(lost, F.struct(F.col("drop").alias("k"), *fields))
+    if rank_by == "pct":
+        return F.when(lost & F.col("drawdown_pct").isNotNull(), F.struct(F.col("drawdown_pct").alias("k"), *fields))
+    raise ValueError(f"rank_by must be 'drop' or 'pct', not {rank_by!r}")
+
+
 def with_running_worst(df: DataFrame, keys: Sequence[str] = ASSET, rank_by: str = "drop") -> DataFrame:
     """Add the worst drawdown episode so far.
 
@@ -167,22 +180,7 @@ def with_running_worst(df: DataFrame, keys: Sequence[str] = ASSET, rank_by: str
     the usual maximum drawdown. Only rows with ``drop > 0`` compete, and the
     earliest wins ties. Before any loss the episode is 0.0, 0.0, null, null.
     """
-    lost = F.col("drop") > 0
-    neg_day = (-_days(F.col("date"))).alias("d")
-    if rank_by == "drop":
-        entry = F.when(
-            lost,
-            F.struct(F.col("drop").alias("k"), neg_day, F.col("drop").alias("x"),
-                     F.col("drawdown_pct").alias("pct"), F.col("peak_date").alias("pd"), F.col("date").alias("td")),
-        )
-    elif rank_by == "pct":
-        entry = F.when(
-            lost & F.col("drawdown_pct").isNotNull(),
-            F.struct(F.col("drawdown_pct").alias("k"), neg_day, F.col("drop").alias("x"),
-                     F.col("drawdown_pct").alias("pct"), F.col("peak_date").alias("pd"), F.col("date").alias("td")),
-        )
-    else:
-        raise ValueError(f"rank_by must be 'drop' or 'pct', not {rank_by!r}")
+    entry = _worst_entry(rank_by)
     return (
         df.withColumn("_w", F.max(entry).over(_so_far(keys)))
         .withColumn("worst_drop", F.coalesce(F.col("_w.x"), F.lit(0.0)))
@@ -193,17 +191,6 @@ def with_running_worst(df: DataFrame, keys: Sequence[str] = ASSET, rank_by: str
     )
 
 
-def _worst_entry(rank_by: str):
-    lost = F.col("drop") > 0
-    fields = [(-_days(F.col("date"))).alias("d"), F.col("drop").alias("x"), F.col("drawdown_pct").alias("pct"),
-              F.col("peak_date").alias("pd"), F.col("date").alias("td")]
-    if rank_by == "drop":
-        return F.when(lost, F.struct(F.col("drop").alias("k"), *fields))
-    if rank_by == "pct":
-        return F.when(lost & F.col("drawdown_pct").isNotNull(), F.struct(F.col("drawdown_pct").alias("k"), *fields))
-    raise ValueError(f"rank_by must be 'drop' or 'pct', not {rank_by!r}")
-
-
 def measure(sampled: DataFrame, keys: Sequence[str] = ASSET, rank_by: str = "drop", ytd: bool = True) -> DataFrame:
     """All series measures over already-sampled rows, in one ordered pass.
 
@@ -332,16 +319,7 @@ def worst_drawdown_report(series: DataFrame, rank_by: str = "drop") -> DataFrame
     Recomputed as a grouped max over the rows (the same ordering struct the
     running window uses), which aggregates partially before the shuffle.
     """
-    lost = F.col("drop") > 0
-    if rank_by == "drop":
-        key, cond = F.col("drop"), lost
-    else:
-        key, cond = F.col("drawdown_pct"), lost & F.col("drawdown_pct").isNotNull()
-    entry = F.when(
-        cond,
-        F.struct(key.alias("k"), (-_days(F.col("date"))).alias("d"), F.col("drop").alias("x"),
-                 F.col("drawdown_pct").alias("pct"), F.col("peak_date").alias("pd"), F.col("date").alias("td")),
-    )
+    entry = _worst_entry(rank_by)
     return series.groupBy("asset").agg(F.max(entry).alias("w")).select(
         "asset",
         F.coalesce(F.col("w.x"), F.lit(0.0)).alias("worst_drop"),

@@ -198,3 +198,18 @@ def test_yearly_returns_run_from_first_to_last_price(spark):
     out = rows_by(se.asset_yearly_returns(daily(spark, rows)), "year")
     assert close(out[2008]["return_pct"], 20.0) and out[2008]["n_days"] == 3
     assert out[2009]["return_pct"] is None and out[2009]["last_price"] == 10.0
+
+
+def test_bad_price_policies(spark):
+    rows = [("a", d("2008-01-02"), 100.0, True, "x"), ("a", d("2008-02-01"), 0.0, False, "x"),
+            ("a", d("2008-03-03"), 110.0, True, "x")]
+    df = spark.createDataFrame(rows, DAILY_SCHEMA)
+    zero = se.monthly_series(df).orderBy("date").collect()
+    assert [r["drawdown_pct"] for r in zero] == [0.0, 100.0, 0.0]
+    dropped = se.monthly_series(df, on_bad="drop").orderBy("date").collect()
+    assert [r["date"] for r in dropped] == [d("2008-01-02"), d("2008-03-03")]
+    assert se.monthly_series(df, drop_bad=True).count() == 2
+    with pytest.raises(Exception, match="bad price"):
+        se.monthly_series(df, on_bad="error").collect()
+    with pytest.raises(ValueError):
+        se.monthly_series(df, on_bad="skip")
