@@ -66,7 +66,11 @@ def merge_batch(
     buckets = touched_buckets(rows)
     if not buckets:
         return []
-    old = read_buckets(table_path, buckets, rows)
-    merged = reduce(old.unionByName(rows)).checkpoint()
+    if any(name.startswith("bucket=") for name in list_children(batch.sparkSession, table_path)):
+        old = read_buckets(table_path, buckets, rows)
+        # The write replaces files this merge reads, so materialise it first.
+        merged = reduce(old.unionByName(rows)).checkpoint()
+    else:
+        merged = reduce(rows)
     replace_buckets(merged, table_path)
     return buckets
