@@ -131,3 +131,42 @@ def test_year_filter_reaches_the_scan(spark, data_root):
 def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(catalog.daily_prices(spark, os.path.join(data_root, "sf0.001")))
     assert "volume" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_lines_read_back_to_the_same_series(spark, data_root, folder):
+    import datetime as dt
+
+    data = os.path.join(data_root, folder)
+    series = {(r["asset"], r["date"]): r for r in catalog.monthly_series(spark, data).collect()}
+    lines = export.export_series_job(spark, data).collect()
+    assert len(lines) == len(series)
+
+    def number(text):
+        return None if text == "null" else float(text)
+
+    for row in lines:
+        day, price, peak, ret, ytd = row["line"].split(",")
+        d_, m_, y_ = (int(x) for x in day.split("/"))
+        assert dt.date(y_, m_, d_) == row["date"]
+        want = series[(row["asset"], row["date"])]
+        assert (number(price), number(peak), number(ret), number(ytd)) == (
+            want["price"], want["peak"], want["return_pct"], want["ytd_pct"])
+        assert all(len(x) <= 24 for x in (price, peak, ret, ytd))
+
+
+def test_exported_yearly_lines_read_back(spark, data_root):
+    import datetime as dt
+
+    data = os.path.join(data_root, "sf0.01")
+    series = {(r["asset"], r["date"]): r for r in catalog.yearly_series(spark, data).collect()}
+    for row in export.export_yearly_series_job(spark, data).collect():
+        head, price, ret, worst, episode = row["line"].rsplit(",", 4)
+        want = series[(row["asset"], row["date"])]
+        assert head == f"{row['asset']}-{row['date'].month}/{row['date'].year}"
+        assert (float(price), float(ret), float(worst)) == (want["price"], want["return_pct"], want["worst_drawdown_pct"])
+        if want["worst_trough_date"] is None:
+            assert episode == "none"
+        else:
+            start, end = (dt.date(*reversed([int(x) for x in t.split("-")])) for t in episode.split(" --> "))
+            assert (start, end) == (want["worst_peak_date"], want["worst_trough_date"])
