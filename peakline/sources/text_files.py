@@ -17,20 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_price_lines(spark: SparkSession, *paths: str, path_glob: str | None = None) -> DataFrame:
+def read_price_lines(
+    spark: SparkSession, *paths: str, path_glob: str | None = None, path_as: str = "uri"
+) -> DataFrame:
     """Lines of the price files under ``paths`` (files or folders).
 
-    ``path`` is the file's location as Spark reports it (a URI such as
-    ``file:/data/x.csv``); ``path_glob`` filters file names (for example
+    ``path`` is the file's location as Spark reports it, a URI such as
+    ``file:/data/x.csv`` or ``hdfs://nn/data/x.csv``; with ``path_as="path"``
+    the scheme and authority are dropped (``/data/x.csv``) to match a manifest
+    that lists plain paths. ``path_glob`` filters file names (for example
     ``"*.csv"``). A final newline ends the last line; it does not start an
     empty one.
     """
+    if path_as not in ("uri", "path"):
+        raise ValueError(f"path_as must be 'uri' or 'path', not {path_as!r}")
     reader = spark.read
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.text(list(paths), wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
-    )
+    location = F.col("_metadata.file_path")
+    if path_as == "path":
+        location = F.regexp_replace(location, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    files = reader.text(list(paths), wholetext=True).select(location.alias("path"), F.col("value").alias("text"))
     body = F.when(F.col("text").endswith("\n"), F.expr("substring(text, 1, length(text) - 1)")).otherwise(
         F.col("text")
     )

@@ -145,3 +145,5 @@ def test_text_files_become_numbered_lines(spark, scratch_dir):
         ("b.csv", 3): "15/3/2011,1,1,1,1,88",
     }
     assert pf.drop_blank_lines(lines).count() == 5
+    plain = {r["path"] for r in read_price_lines(spark, scratch_dir, path_glob="*.csv", path_as="path").collect()}
+    assert plain == {f"{scratch_dir}/a.csv", f"{scratch_dir}/b.csv"}
