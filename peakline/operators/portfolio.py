@@ -36,17 +36,11 @@ WEIGHTED_COLUMNS = [
 def holdings_lots(holdings: DataFrame) -> DataFrame:
     """Capital per (portfolio, asset): exact copies once, lots added, nulls ignored.
 
-    Holdings are hash-partitioned by portfolio once; removing copies, adding
-    lots and the per-portfolio totals taken later all group by keys that
-    include the portfolio, so they reuse that partitioning without another
-    shuffle. The capital is null when no row of the pair has one.
+    Both steps are aggregates combined map-side before their shuffles, so a
+    portfolio or an asset with a large share of the rows never lands whole
+    in one task. The capital is null when no row of the pair has one.
     """
-    return (
-        holdings.repartition("portfolio")
-        .distinct()
-        .groupBy("portfolio", "asset")
-        .agg(F.sum("capital").alias("capital"))
-    )
+    return holdings.distinct().groupBy("portfolio", "asset").agg(F.sum("capital").alias("capital"))
 
 
 def clean_holdings(holdings: DataFrame) -> DataFrame:
@@ -73,10 +67,13 @@ def weight_by_capital(series: DataFrame, holdings: DataFrame) -> DataFrame:
     ``weighted_drawdown = drawdown_pct * capital``; ``total_capital`` is the
     portfolio's. Held tickers without prices give no rows.
     """
-    lots = holdings_lots(holdings)
-    held = lots.where(F.col("capital").isNotNull()).withColumn(
-        "total_capital", F.sum("capital").over(Window.partitionBy("portfolio"))
-    )
+    totals = total_capital(holdings).select("portfolio", "total_capital")
+    return _weighted_rows(series, holdings).join(totals, "portfolio").select(*WEIGHTED_COLUMNS)
+
+
+def _weighted_rows(series: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Held capital joined to the series rows of its asset, without the totals."""
+    held = clean_holdings(holdings)
     rows = series.select("asset", "date", "price", "ytd_pct", "drawdown_pct")
     return (
         spread_hot_keys(held, rows, "asset", ["portfolio"])
@@ -88,7 +85,6 @@ def weight_by_capital(series: DataFrame, holdings: DataFrame) -> DataFrame:
             "capital",
             (F.col("ytd_pct") * F.col("capital")).alias("weighted_ytd"),
             (F.col("drawdown_pct") * F.col("capital")).alias("weighted_drawdown"),
-            "total_capital",
         )
     )
 
@@ -196,9 +192,15 @@ def backtest_years(daily: DataFrame, holdings: DataFrame, begin: date, end: date
     from peakline.operators.series import monthly_series
 
     series = monthly_series(daily, begin=begin)
-    weighted = weight_by_capital(series, holdings)
-    months = portfolio_months(union_in_range(weighted, begin, end, bounds))
-    return portfolio_years(year_end_rows(months))
+    rows = union_in_range(_weighted_rows(series, holdings), begin, end, bounds)
+    # Totals join the (portfolio, month) sums, not every weighted row.
+    sums = rows.groupBy("portfolio", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.sum("weighted_ytd").alias("weighted_ytd"),
+        F.sum("weighted_drawdown").alias("weighted_drawdown"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    months = year_end_rows(sums).join(total_capital(holdings).select("portfolio", "total_capital"), "portfolio")
+    return portfolio_years(months)
 
 
 def backtest(daily: DataFrame, holdings: DataFrame, begin: date, end: date, bounds: str = "years") -> DataFrame:
