@@ -213,3 +213,19 @@ def test_bad_price_policies(spark):
         se.monthly_series(df, on_bad="error").collect()
     with pytest.raises(ValueError):
         se.monthly_series(df, on_bad="skip")
+
+
+def test_union_of_two_files_with_unequal_capital(spark):
+    # One asset starting in February 2009, another in 2010, no overlap.
+    first = daily(spark, [("2009-02-02", 101), ("2009-02-03", 102), ("2009-03-02", 202)], "m1")
+    second = daily(spark, [("2010-01-01", 190), ("2010-02-01", 200)], "m2")
+    holdings = spark.createDataFrame([(1, "m1", 10.0), (1, "m2", 10_000.0)], "portfolio long, asset string, capital double")
+    series = se.monthly_series(first.unionByName(second), begin=d("2007-01-01"))
+    rows = pf.union_in_range(pf.weight_by_capital(series, holdings), d("2007-01-01"), d("2016-01-01"))
+    out = rows_by(rows, "date")
+    assert len(out) == 4
+    assert out[d("2009-03-02")]["weighted_ytd"] == 1000.0
+    assert out[d("2010-02-01")]["weighted_ytd"] == 52631.57894736841
+    months = rows_by(pf.portfolio_months(rows), "year", "month")
+    assert sorted(months) == [(2009, 2), (2009, 3), (2010, 1), (2010, 2)]
+    assert all(m["total_capital"] == 10_010.0 for m in months.values())
