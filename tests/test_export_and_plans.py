@@ -16,6 +16,7 @@ from peakline.plans.jobs import (
     run_daily_prices,
     run_export_series,
     run_file_monthly_series,
+    run_file_yearly_series,
     run_monthly_series,
 )
 from peakline.sources import export
@@ -96,6 +97,13 @@ def test_file_monthly_series_job(spark, data_root, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == catalog.rejected_lines(spark, data).count()
 
 
+def test_file_yearly_series_job(spark, data_root, scratch_dir):
+    data = os.path.join(data_root, "odd")
+    written = run_file_yearly_series(spark, f"{data}/price_files.parquet", f"{data}/price_lines.parquet",
+                                     f"{scratch_dir}/yearly", f"{scratch_dir}/quarantine", 2000, 2019)
+    assert sorted(written.collect()) == sorted(catalog.file_yearly_series(spark, data).select(*written.columns).collect())
+
+
 def test_bucketed_daily_prices_need_no_shuffle_for_series(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     daily = run_daily_prices(catalog.read_quotes(spark, data), "daily_prices_bucketed", 4)
