@@ -163,7 +163,8 @@ def test_search_round_is_the_first_round(spark, two_assets):
 
 
 def test_persisted_search_equals_fold_and_resumes(spark, two_assets, scratch_dir):
-    searches = _searches(spark)
+    # A few rounds per search are enough to stop in the middle and resume.
+    searches = _searches(spark).withColumn("max_rounds", F.least(F.col("max_rounds"), F.lit(6)))
     fold = sorted(al.optimize_allocation(two_assets, searches).collect())
     quotes = two_assets.select(
         "asset", "asset_class", "date", *[F.col("price").alias(c) for c in ("open", "high", "low", "close", "adj_close")],

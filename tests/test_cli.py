@@ -17,6 +17,7 @@ def test_lists_every_job(capsys):
 
 def test_runs_a_job(spark, data_root, scratch_dir):
     data = os.path.join(data_root, "sf0.001")
-    out = f"{scratch_dir}/backtest"
-    assert main(["backtest", data, out]) == 0
-    assert sorted(spark.read.parquet(out).collect()) == sorted(catalog.backtest(spark, data).collect())
+    out = f"{scratch_dir}/total_capital"
+    assert main(["total_capital", data, out]) == 0
+    assert sorted(spark.read.parquet(out).collect()) == sorted(catalog.total_capital(spark, data).collect())
+    assert main(["total_capital", data, out, "--mode", "overwrite", "--format", "json"]) == 0

@@ -95,21 +95,21 @@ def class_totals_by_range(daily, searches) -> dict:
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("long_only", [False, True])
-def test_searches_match_a_sequential_climb(spark, data_root, folder, long_only):
+def test_searches_match_a_sequential_climb(spark, data_root, folder):
     data = os.path.join(data_root, folder)
     daily = qt.daily_prices(read_quotes(spark, data))
     searches = [r.asDict() for r in read_searches(spark, data).collect()]
     totals = class_totals_by_range(daily, searches)
-    got = {r["search_id"]: r for r in al.optimize_allocation(daily, read_searches(spark, data), long_only).collect()}
-    assert set(got) == {s["search_id"] for s in searches}
-    for s in searches:
-        want = climb(s, totals[(s["begin_year"], s["end_year"])], long_only)
-        r = got[s["search_id"]]
-        assert (r["w_stock"], r["w_bond"], r["w_other"]) == want["w"]
-        assert r["score"] == pytest.approx(want["score"], rel=1e-12, abs=1e-9)
-        assert r["start_score"] == pytest.approx(want["start"], rel=1e-12, abs=1e-9)
-        assert (r["rounds_run"], r["reached_goal"]) == (want["rounds"], want["reached"])
+    for long_only in (False, True):
+        got = {r["search_id"]: r for r in al.optimize_allocation(daily, read_searches(spark, data), long_only).collect()}
+        assert set(got) == {s["search_id"] for s in searches}
+        for s in searches:
+            want = climb(s, totals[(s["begin_year"], s["end_year"])], long_only)
+            r = got[s["search_id"]]
+            assert (r["w_stock"], r["w_bond"], r["w_other"]) == want["w"]
+            assert r["score"] == pytest.approx(want["score"], rel=1e-12, abs=1e-9)
+            assert r["start_score"] == pytest.approx(want["start"], rel=1e-12, abs=1e-9)
+            assert (r["rounds_run"], r["reached_goal"]) == (want["rounds"], want["reached"])
 
 
 def test_search_round_matches_one_sequential_round(spark, data_root):
