@@ -128,15 +128,19 @@ def score_allocations(totals: DataFrame, other_in_penalty: bool = True) -> DataF
     )
 
 
-def apply_allocations(yearly: DataFrame, candidates: DataFrame, salts: int = 16) -> DataFrame:
+def apply_allocations(yearly: DataFrame, candidates: DataFrame, salts: int | None = None) -> DataFrame:
     """Every yearly row scaled by every scored candidate's share of its class.
 
     The result has one row per candidate and yearly row of a shared class:
     it is the full product by nature. Joining on a three-valued class would
     put a third of the work in one task, so yearly rows are spread over
     ``salts`` buckets by a hash of the asset and each candidate share is
-    copied once per bucket; the join key is (class, bucket).
+    copied once per bucket; the join key is (class, bucket). By default there
+    are as many buckets as the session's shuffle partitions, so the join uses
+    the whole cluster.
     """
+    if salts is None:
+        salts = max(1, int(yearly.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cands = clean_candidates(candidates)
     ws, wb, wo = (F.col(c) for c in WEIGHTS)
     total = ws + wb + wo

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_THRESHOLD = 100_000
-DEFAULT_SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
@@ -35,18 +34,22 @@ def spread_hot_keys(
     key: str,
     spread_by: Sequence[str],
     threshold: int = DEFAULT_THRESHOLD,
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Equi-join of ``many`` and ``other`` on ``key`` with hot keys split.
 
-    ``spread_by`` are columns of ``many`` whose hash picks a hot row's bucket.
+    ``spread_by`` are columns of ``many`` whose hash picks a hot row's bucket;
+    ``salts`` (default: the session's shuffle partitions) is the number of
+    buckets a hot key is spread over.
     ``how`` is ``"inner"`` or ``"left"`` (every row of ``many`` kept). The
     result has the columns of both sides, once each, like
     ``many.join(other, key, how)``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    if salts is None:
+        salts = max(1, int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hot = F.broadcast(hot_keys(many, key, threshold))
     salted_many = many.join(hot, key, "left").withColumn(
         "_salt",
