@@ -21,3 +21,15 @@ def test_runs_a_job(spark, data_root, scratch_dir):
     assert main(["total_capital", data, out]) == 0
     assert sorted(spark.read.parquet(out).collect()) == sorted(catalog.total_capital(spark, data).collect())
     assert main(["total_capital", data, out, "--mode", "overwrite", "--format", "json"]) == 0
+
+
+def test_stream_runner_catches_up(spark, data_root, scratch_dir):
+    from peakline.operators import quotes as qt
+    from peakline.sources.tables import read_quotes
+    from peakline.streaming.__main__ import main as stream_main
+
+    data = os.path.join(data_root, "sf0.001")
+    table = f"{scratch_dir}/current"
+    args = ["current_quotes", f"{data}/quotes.parquet", table, f"{scratch_dir}/ck", "--available-now", "--buckets", "4"]
+    assert stream_main(args) == 0
+    assert spark.read.parquet(table).count() == qt.current_quotes(read_quotes(spark, data)).count()
