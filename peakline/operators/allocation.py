@@ -283,15 +283,22 @@ def range_class_totals(daily: DataFrame, ranges: DataFrame) -> DataFrame:
     calendar years), so they are computed once; each point is then copied
     into every range that covers its year and the measures are recomputed per
     (range, asset), since a range restarts peaks and returns. The range table
-    has one row per distinct search window and year, which is broadcast.
+    has one row per distinct search window and year of data, and is broadcast.
     """
     from peakline.operators.series import measure, yearly_points
 
     points = yearly_points(daily).withColumn("year", F.year("date"))
-    windows = ranges.select("begin_year", "end_year").distinct().select(
-        "begin_year", "end_year",
-        F.explode(F.sequence(F.col("begin_year"), F.col("end_year"))).alias("year"),
-    ).where(F.col("begin_year") <= F.col("end_year"))
+    # Years outside the data hold no points, so each range is clipped to the
+    # data's span (two scalars computed once); the broadcast table then has at
+    # most (distinct ranges) x (years of data) rows.
+    span = daily.agg(F.year(F.min("date")).alias("lo"), F.year(F.max("date")).alias("hi"))
+    lo = F.greatest(F.col("begin_year"), span.select("lo").scalar())
+    hi = F.least(F.col("end_year"), span.select("hi").scalar())
+    windows = (
+        ranges.select("begin_year", "end_year").distinct()
+        .where(lo <= hi)
+        .select("begin_year", "end_year", F.explode(F.sequence(lo, hi)).alias("year"))
+    )
     expanded = points.join(F.broadcast(windows), "year").drop("year")
     yearly = measure(expanded, keys=("begin_year", "end_year", "asset"), ytd=False)
     return totals_row(class_totals(yearly, keys=("begin_year", "end_year")), keys=("begin_year", "end_year"))
