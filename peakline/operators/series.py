@@ -297,16 +297,20 @@ def yearly_points(daily: DataFrame, keys: Sequence[str] = ASSET) -> DataFrame:
     return sample_yearly(rows, keys)
 
 
-def yearly_series(daily: DataFrame, begin_year: int, end_year: int) -> DataFrame:
+def yearly_series(daily: DataFrame, begin_year: int, end_year: int, on_bad: str = "zero") -> DataFrame:
     """Daily prices within ``[begin_year, end_year]`` to yearly points.
 
     The year range applies before any measure, so earlier history sets no
     peak. Measures: peak, return against the previous yearly row, drawdown
-    and the worst episode by money drop.
+    and the worst episode by money drop. ``on_bad`` is the bad-price policy
+    of ``on_bad_prices``, applied before sampling.
     """
     from peakline.operators.quotes import filter_years
 
-    points = yearly_points(filter_years(daily, begin_year, end_year))
+    rows = filter_years(daily, begin_year, end_year)
+    if on_bad != "zero":
+        rows = on_bad_prices(rows, on_bad)
+    points = yearly_points(rows)
     return measure(points, ytd=False).select(*YEARLY_COLUMNS)
 
 
