@@ -229,3 +229,14 @@ def test_union_of_two_files_with_unequal_capital(spark):
     months = rows_by(pf.portfolio_months(rows), "year", "month")
     assert sorted(months) == [(2009, 2), (2009, 3), (2010, 1), (2010, 2)]
     assert all(m["total_capital"] == 10_010.0 for m in months.values())
+
+
+def test_yearly_series_can_drop_bad_prices(spark):
+    rows = [("a", d("2008-01-02"), 0.0, False, "stock"), ("a", d("2008-02-01"), 100.0, True, "stock"),
+            ("a", d("2009-01-05"), 80.0, True, "stock")]
+    df = spark.createDataFrame(rows, DAILY_SCHEMA)
+    kept = se.yearly_series(df, 2008, 2009).orderBy("date").collect()
+    assert [r["price"] for r in kept] == [0.0, 80.0]
+    dropped = se.yearly_series(df, 2008, 2009, on_bad="drop").orderBy("date").collect()
+    assert [r["price"] for r in dropped] == [100.0, 80.0]
+    assert dropped[1]["worst_drawdown_pct"] == 20.0
