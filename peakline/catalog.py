@@ -262,6 +262,11 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.backtest(_daily(spark, data_dir), read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END)
 
 
+def backtest_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest of 2008 and 2009 split by the stock / bond / other class of the holdings."""
+    return pf.backtest_by_class(_daily(spark, data_dir), read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END)
+
+
 def backtest_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest with the range compared as whole dates (2007-01-01 to 2009-01-01)."""
     return pf.backtest(

@@ -263,3 +263,39 @@ def portfolio_contributions(in_range: DataFrame) -> DataFrame:
         F.try_divide(F.col("weighted_ytd"), F.col("total_capital")).alias("return_pct"),
         F.try_divide(F.col("weighted_drawdown"), F.col("total_capital")).alias("drawdown_pct"),
     )
+
+
+BY_CLASS_COLUMNS = ["portfolio", "asset_class", "total_return_pct", "worst_drawdown_pct", "first_year", "last_year",
+                    "n_years"]
+
+
+def backtest_by_class(daily: DataFrame, holdings: DataFrame, begin: date, end: date, bounds: str = "years") -> DataFrame:
+    """The backtest split by the stock / bond / other class of each held asset.
+
+    For every year-end of the range, a class's return and drawdown are the
+    sums of its assets' capital-weighted year-to-date figures over the
+    portfolio's total capital, so the classes of a year add up to the
+    portfolio's year. Per portfolio and class: summed yearly returns, the
+    worst yearly drawdown share, and the year span. An asset's class is that
+    of the label on its year-end series row.
+    """
+    from peakline.operators.series import monthly_series
+
+    series = monthly_series(daily, begin=begin, with_class=True)
+    held = clean_holdings(holdings)
+    rows = spread_hot_keys(held, series.select("asset", "date", "asset_class", "ytd_pct", "drawdown_pct"),
+                           "asset", ["portfolio"])
+    year_ends = rows.where(in_backtest_range(begin, end, bounds) & (F.month("date") == 12))
+    sums = year_ends.groupBy("portfolio", "asset_class", F.year("date").alias("year")).agg(
+        F.sum(F.col("ytd_pct") * F.col("capital")).alias("weighted_ytd"),
+        F.sum(F.col("drawdown_pct") * F.col("capital")).alias("weighted_drawdown"),
+    )
+    totals = total_capital(holdings).select("portfolio", "total_capital")
+    years = _as_percent_of_capital(sums.join(totals, "portfolio"))
+    return years.groupBy("portfolio", "asset_class").agg(
+        F.sum("return_pct").alias("total_return_pct"),
+        F.max("drawdown_pct").alias("worst_drawdown_pct"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("n_years"),
+    ).select(*BY_CLASS_COLUMNS)

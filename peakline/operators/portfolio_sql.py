@@ -121,3 +121,36 @@ SELECT portfolio, CAST(year(date) AS INTEGER) AS year, asset, capital,
        CASE WHEN total_capital <> 0 THEN weighted_drawdown / total_capital END AS drawdown_pct
 FROM in_range WHERE month(date) = 12"""
 )
+
+BACKTEST_BY_CLASS = (
+    "WITH "
+    + DAILY_PRICES_CTE
+    + """,
+sampled AS (
+  SELECT asset, date, price,
+         CASE WHEN lower(asset_class) = 'stock' THEN 'stock' WHEN lower(asset_class) = 'bond' THEN 'bond'
+              ELSE 'other' END AS asset_class
+  FROM daily
+  QUALIFY lag(month(date)) OVER (PARTITION BY asset ORDER BY date) IS DISTINCT FROM month(date)
+       OR (year(date) = 2007 AND month(date) = 1)
+),"""
+    + measures_cte("sampled", "series")
+    + ","
+    + HOLDINGS_CTE
+    + """,
+class_year_ends AS (
+  SELECT h.portfolio, s.asset_class, CAST(year(s.date) AS INTEGER) AS year,
+         sum(s.ytd_pct * h.capital) AS weighted_ytd, sum(s.drawdown_pct * h.capital) AS weighted_drawdown
+  FROM held h JOIN series s ON s.asset = h.asset
+  WHERE year(s.date) > 2007 AND year(s.date) <= 2009 AND month(s.date) = 12
+  GROUP BY 1, 2, 3
+), class_years AS (
+  SELECT c.portfolio, c.asset_class, c.year,
+         CASE WHEN t.total_capital <> 0 THEN c.weighted_ytd / t.total_capital END AS return_pct,
+         CASE WHEN t.total_capital <> 0 THEN c.weighted_drawdown / t.total_capital END AS drawdown_pct
+  FROM class_year_ends c JOIN totals t USING (portfolio)
+)
+SELECT portfolio, asset_class, sum(return_pct) AS total_return_pct, max(drawdown_pct) AS worst_drawdown_pct,
+       min(year) AS first_year, max(year) AS last_year, count(*) AS n_years
+FROM class_years GROUP BY portfolio, asset_class"""
+)

@@ -262,6 +262,7 @@ def monthly_series(
     drop_bad: bool = False,
     rank_by: str = "drop",
     on_bad: str = "zero",
+    with_class: bool = False,
 ) -> DataFrame:
     """Daily prices to monthly points with peak, returns, drawdown and worst episode.
 
@@ -269,11 +270,14 @@ def monthly_series(
     ``calendar=True`` samples exactly one row per calendar month instead of
     the month-number rule; ``drop_bad=True`` (or ``on_bad="drop"``) removes
     invalid prices before sampling instead of reading them as a total loss,
-    and ``on_bad="error"`` fails on the first invalid price.
+    and ``on_bad="error"`` fails on the first invalid price. ``with_class``
+    adds ``asset_class``, the stock / bond / other class of the row's label.
     """
-    rows = on_bad_prices(daily.select("asset", "date", "price", "price_valid"), "drop" if drop_bad else on_bad)
+    extra = [classify_label(F.col("asset_class")).alias("asset_class")] if with_class else []
+    rows = on_bad_prices(daily.select("asset", "date", "price", "price_valid", *extra), "drop" if drop_bad else on_bad)
     sampled = sample_monthly_calendar(rows) if calendar else sample_monthly(rows, begin)
-    return measure(sampled.select("asset", "date", "price"), rank_by=rank_by).select(*SERIES_COLUMNS)
+    measured = measure(sampled.drop("price_valid"), rank_by=rank_by)
+    return measured.select(*SERIES_COLUMNS, *(["asset_class"] if with_class else []))
 
 
 YEARLY_COLUMNS = [

@@ -53,6 +53,7 @@ def all_sql() -> dict[str, str]:
         "portfolio_contributions": pf.PORTFOLIO_CONTRIBUTIONS,
         "average_yield": pf.AVERAGE_YIELD,
         "backtest": pf.BACKTEST,
+        "backtest_by_class": pf.BACKTEST_BY_CLASS,
         "backtest_date_bounds": pf.BACKTEST_DATE_BOUNDS,
         "backtest_full_history": pf.BACKTEST_FULL_HISTORY,
         "compound_capital": pf.COMPOUND_CAPITAL,

@@ -240,3 +240,15 @@ def test_yearly_series_can_drop_bad_prices(spark):
     dropped = se.yearly_series(df, 2008, 2009, on_bad="drop").orderBy("date").collect()
     assert [r["price"] for r in dropped] == [100.0, 80.0]
     assert dropped[1]["worst_drawdown_pct"] == 20.0
+
+
+def test_class_split_adds_up_to_the_backtest(spark, data_root):
+    import peakline.catalog as catalog
+
+    data = f"{data_root}/odd"
+    parts = catalog.backtest_by_class(spark, data).groupBy("portfolio").agg(F.sum("total_return_pct").alias("r"))
+    whole = rows_by(catalog.backtest(spark, data), "portfolio")
+    summed = rows_by(parts, "portfolio")
+    assert set(summed) == set(whole)
+    for key, row in summed.items():
+        assert close(row["r"], whole[key]["total_return_pct"], 1e-9)
