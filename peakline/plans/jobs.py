@@ -5,8 +5,10 @@ outputs share an expensive input, the input is written once to the session's
 checkpoint folder and both outputs read it, so nothing is computed twice and
 a lost executor only repeats the current stage.
 
-Output tables are written with Spark's overwrite mode: a rerun after a stop
-replaces the table with the same content.
+Output tables are written with Spark's save ``mode``, by default
+``"errorifexists"``: a job never replaces a table unless the caller asks. To
+rerun after a stop, pass ``mode="overwrite"``; the rerun writes the same
+content.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ def run_backtest(
     summary_path: str,
     years_path: str,
     bounds: str = "years",
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Backtest every portfolio from raw quotes; write the summary and the yearly side output.
 
@@ -42,14 +45,16 @@ def run_backtest(
     """
     spark = quotes.sparkSession
     years = pf.backtest_years(qt.daily_prices(quotes), holdings, begin, end, bounds)
-    years.write.mode("overwrite").parquet(years_path)
+    years.write.mode(mode).parquet(years_path)
     written = spark.read.parquet(years_path)
     summary = pf.average_yield(pf.portfolio_summary(written)).select(*pf.BACKTEST_COLUMNS)
-    summary.write.mode("overwrite").parquet(summary_path)
+    summary.write.mode(mode).parquet(summary_path)
     return spark.read.parquet(summary_path)
 
 
-def run_monthly_series(daily: DataFrame, series_path: str, report_path: str, **options) -> DataFrame:
+def run_monthly_series(
+    daily: DataFrame, series_path: str, report_path: str, mode: str = "errorifexists", **options
+) -> DataFrame:
     """Write the monthly series partitioned by asset, and the worst-episode report.
 
     Rows are hash-partitioned by asset before the write so each asset's
@@ -58,11 +63,11 @@ def run_monthly_series(daily: DataFrame, series_path: str, report_path: str, **o
     """
     spark = daily.sparkSession
     series = se.monthly_series(daily, **options)
-    series.repartition("asset").sortWithinPartitions("asset", "date").write.mode("overwrite").partitionBy(
+    series.repartition("asset").sortWithinPartitions("asset", "date").write.mode(mode).partitionBy(
         "asset"
     ).parquet(series_path)
     written = spark.read.parquet(series_path)
-    se.worst_drawdown_report(written).write.mode("overwrite").parquet(report_path)
+    se.worst_drawdown_report(written).write.mode(mode).parquet(report_path)
     return written
 
 
@@ -77,6 +82,7 @@ def run_ingest(
     table_path: str,
     quarantine_path: str,
     rejected_files_path: str | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Load raw price files into the typed price table.
 
@@ -91,16 +97,16 @@ def run_ingest(
     lines = spark.read.schema(PRICE_LINES).parquet(price_lines_path)
     classified = persist(pfiles.classified_lines(files, lines), checkpoint_root(spark), "ingest-lines")
     classified.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason").write.mode(
-        "overwrite"
+        mode
     ).parquet(quarantine_path)
     if rejected_files_path:
         from peakline.functions.text import known_layout
 
         pfiles.manifest(files).where(
             F.col("date_format").isNull() | ~known_layout(F.col("date_format"))
-        ).write.mode("overwrite").parquet(rejected_files_path)
+        ).write.mode(mode).parquet(rejected_files_path)
     typed = pfiles.latest_line_per_day(classified.where(F.col("reason").isNull())).select(*pfiles.INGEST_COLUMNS)
-    typed.repartition("asset").write.mode("overwrite").partitionBy("asset").parquet(table_path)
+    typed.repartition("asset").write.mode(mode).partitionBy("asset").parquet(table_path)
     written = spark.read.parquet(table_path)
     repeated = written.groupBy("asset", "date").count().where(F.col("count") > 1).limit(1).count()
     if repeated:
@@ -108,14 +114,16 @@ def run_ingest(
     return written
 
 
-def run_export_series(daily: DataFrame, path: str) -> None:
+def run_export_series(daily: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the monthly series as text lines, one folder per asset."""
-    export.write_lines(export.monthly_lines(se.monthly_series(daily)), path)
+    export.write_lines(export.monthly_lines(se.monthly_series(daily)), path, mode)
 
 
-def run_export_yearly_series(daily: DataFrame, path: str, begin_year: int, end_year: int) -> None:
+def run_export_yearly_series(
+    daily: DataFrame, path: str, begin_year: int, end_year: int, mode: str = "errorifexists"
+) -> None:
     """Write the yearly series with its worst episodes as text lines, one folder per asset."""
-    export.write_lines(export.yearly_lines(se.yearly_series(daily, begin_year, end_year)), path)
+    export.write_lines(export.yearly_lines(se.yearly_series(daily, begin_year, end_year)), path, mode)
 
 
 def run_current_quotes(quotes: DataFrame, table_path: str, n_buckets: int = 16) -> DataFrame:
@@ -132,48 +140,51 @@ def run_current_quotes(quotes: DataFrame, table_path: str, n_buckets: int = 16)
     return quotes.sparkSession.read.parquet(table_path).select(*qt.QUOTE_COLUMNS)
 
 
-def _file_prices(spark: SparkSession, price_files_path: str, price_lines_path: str, quarantine_path: str) -> DataFrame:
+def _file_prices(
+    spark: SparkSession, price_files_path: str, price_lines_path: str, quarantine_path: str, mode: str
+) -> DataFrame:
     files = spark.read.schema(PRICE_FILES).parquet(price_files_path)
     lines = spark.read.schema(PRICE_LINES).parquet(price_lines_path)
     classified = persist(pfiles.classified_lines(files, lines), checkpoint_root(spark), "file-lines")
     classified.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason").write.mode(
-        "overwrite"
+        mode
     ).parquet(quarantine_path)
     return pfiles.latest_line_per_day(classified.where(F.col("reason").isNull()))
 
 
 def run_file_monthly_series(
-    spark: SparkSession, price_files_path: str, price_lines_path: str, series_path: str, quarantine_path: str
+    spark: SparkSession, price_files_path: str, price_lines_path: str, series_path: str, quarantine_path: str,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Price files straight to the monthly series, partitioned by asset; rejected lines quarantined."""
-    prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path)
+    prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path, mode)
     se.monthly_series(prices).repartition("asset").sortWithinPartitions("asset", "date").write.mode(
-        "overwrite"
+        mode
     ).partitionBy("asset").parquet(series_path)
     return spark.read.parquet(series_path)
 
 
 def run_file_yearly_series(
     spark: SparkSession, price_files_path: str, price_lines_path: str, series_path: str, quarantine_path: str,
-    begin_year: int, end_year: int,
+    begin_year: int, end_year: int, mode: str = "errorifexists",
 ) -> DataFrame:
     """Price files straight to the yearly series (with classes); rejected lines quarantined."""
-    prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path)
-    se.yearly_series(prices, begin_year, end_year).write.mode("overwrite").parquet(series_path)
+    prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path, mode)
+    se.yearly_series(prices, begin_year, end_year).write.mode(mode).parquet(series_path)
     return spark.read.parquet(series_path)
 
 
-def run_daily_prices(quotes: DataFrame, table: str, n_buckets: int = 64) -> DataFrame:
+def run_daily_prices(quotes: DataFrame, table: str, n_buckets: int = 64, mode: str = "errorifexists") -> DataFrame:
     """Write daily prices as a table bucketed and sorted by asset; return it.
 
     Every series job windows by asset, so a daily table bucketed on asset lets
     them read it with no shuffle: the buckets already hold each asset's rows
-    together. ``table`` is a catalog table name; it is replaced.
+    together. ``table`` is a catalog table name.
     """
     spark = quotes.sparkSession
     (
         qt.daily_prices(quotes)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .bucketBy(n_buckets, "asset")
         .sortBy("asset", "date")
         .saveAsTable(table)

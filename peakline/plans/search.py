@@ -67,12 +67,13 @@ def run_optimize_allocation(
     long_only: bool = False,
     output: str | None = None,
     stop_after: int | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Hill-climb every search from raw quotes, writing state after each round; resume if state exists.
 
     ``state_dir`` defaults to ``<spark.checkpoint.dir>/allocation_search``; pass
     the same folder to resume. With ``output`` the result rows are also
-    written there as Parquet (one row per search). ``stop_after`` runs at
+    written there as Parquet (one row per search), with save ``mode``. ``stop_after`` runs at
     most that many rounds in this call (a time-boxed run); the result then
     reflects the last finished round, and a later call carries on.
     """
@@ -96,6 +97,6 @@ def run_optimize_allocation(
         ran += 1
     result = state.select(*finish()).select(*OPTIMIZE_COLUMNS)
     if output:
-        result.write.mode("overwrite").parquet(output)
+        result.write.mode(mode).parquet(output)
         return spark.read.parquet(output)
     return result

@@ -120,7 +120,7 @@ def yearly_lines(series: DataFrame) -> DataFrame:
     return series.select("asset", "date", line.alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write lines as text, one folder per asset, in date order within each asset.
 
     Rows are hash-partitioned by asset so each asset's folder is written by
@@ -131,7 +131,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
         lines.repartition("asset")
         .sortWithinPartitions("asset", "date")
         .select("asset", "line")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("asset")
         .text(path)
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from helpers import d, rows_by
 from peakline.plans.jobs import run_ingest
 from peakline.sources import price_files as pf
@@ -108,7 +110,9 @@ def test_run_ingest_writes_and_reruns_the_same_table(spark, scratch_dir):
     lines.write.parquet(f"{scratch_dir}/lines")
     args = (spark, f"{scratch_dir}/files", f"{scratch_dir}/lines", f"{scratch_dir}/prices", f"{scratch_dir}/quarantine")
     first = sorted(run_ingest(*args, rejected_files_path=f"{scratch_dir}/rejected").collect())
-    second = sorted(run_ingest(*args).collect())
+    with pytest.raises(Exception):
+        run_ingest(*args)
+    second = sorted(run_ingest(*args, mode="overwrite").collect())
     assert first == second
     assert spark.read.parquet(f"{scratch_dir}/rejected").collect()[0]["file_id"] == 4
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == pf.rejected_lines(files, lines).count()
