@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 import peakline.catalog as catalog
 from peakline.__main__ import jobs, main
 
@@ -20,6 +22,8 @@ def test_runs_a_job(spark, data_root, scratch_dir):
     out = f"{scratch_dir}/total_capital"
     assert main(["total_capital", data, out]) == 0
     assert sorted(spark.read.parquet(out).collect()) == sorted(catalog.total_capital(spark, data).collect())
+    with pytest.raises(Exception):
+        main(["total_capital", data, out])
     assert main(["total_capital", data, out, "--mode", "overwrite", "--format", "json"]) == 0
 
 
