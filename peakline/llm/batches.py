@@ -128,3 +128,15 @@ def shingles(w: Words, width: int = 5) -> Shingles:
 def texts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Only the key and the text, under fixed names, whatever else the table holds."""
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+
+
+def byte_runs(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes end to end, where each text starts, and a hash of the ``length`` bytes from each place on.
+
+    Runs near the end of a text reach into the next one; callers leave them out.
+    """
+    data, at = text_bytes(column)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _powers(_P, len(data)), out=sums[1:])
+    n = max(len(data) - length + 1, 0)
+    return data, at, mix((sums[length : length + n] - sums[:n]) * _powers(_P_INVERSE, n))

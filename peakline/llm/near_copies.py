@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from peakline.llm.batches import chunks, mix, shingles, texts, words
 from peakline.llm.components import components
-from peakline.llm.steps import stored
+from peakline.llm.steps import rows_of, stored
 
 #: Least similarity, in percent of the union.
 PERCENT, WIDTH = 80, 5
@@ -98,7 +98,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     most = (F.col("n_a") + F.col("n_b")) * (100 - PERCENT) / (100 + PERCENT)
     pairs = stored(pairs.join(a, "a").join(b, "b").where(apart <= most + 1e-6).select("a", "b"), "near-pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    own = stored(rows.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi"), "near-texts")
+    own = stored(rows_of(rows.select(F.col("doc_id").alias("node"), "text"), wanted, "node"), "near-texts")
     left, right = own.select(F.col("node").alias("a"), F.col("text").alias("left")), own.select(F.col("node").alias("b"), F.col("text").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
