@@ -1,7 +1,7 @@
 """Removal of repeated byte strings by a suffix order built column by column.
 
 A byte is removed when it lies in a string of 50 bytes that also starts in a
-document with a smaller key. Every such string holds an anchor, the run of 24
+document with a smaller key. Every such string holds an anchor, the run of 16
 bytes whose hash is smallest in it, so equal strings have equal anchors. The
 surroundings of an anchor hold every string that it stands for.
 
@@ -28,7 +28,7 @@ from peakline.llm.batches import byte_runs, chunks
 from peakline.llm.steps import key_filter, stored
 
 #: Bytes of a repeated string and of an anchor, and the places that an anchor can have in a string.
-LENGTH, ANCHOR = 50, 24
+LENGTH, ANCHOR = 50, 16
 PLACES = LENGTH - ANCHOR + 1
 #: Members of the collection that are built together; one anchor's members are never parted.
 MEMBERS = 1 << 17
