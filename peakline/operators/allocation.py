@@ -56,8 +56,7 @@ def class_totals(yearly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per class (and per ``keys``): summed returns, drawdown extremes, counts.
 
     ``max_drawdown_pct`` is the greatest running worst drawdown, which equals
-    the greatest drawdown of the class; ``min_drawdown_pct`` serves negative
-    shares.
+    the greatest drawdown of the class.
     """
     return yearly.groupBy(*keys, "asset_class").agg(
         F.sum("return_pct").alias("sum_return_pct"),
@@ -71,8 +70,8 @@ def class_totals(yearly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def totals_row(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pivot class totals into one row per ``keys`` holding a ``totals`` struct.
 
-    Fields ``sum_k``, ``max_k``, ``min_k`` for each class ``k``; null for an
-    absent class.
+    Fields ``sum_k`` and ``max_k`` for each class ``k``; null for an absent
+    class.
     """
     fields = []
     for k in CLASSES:
@@ -80,7 +79,6 @@ def totals_row(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         fields += [
             F.sum(F.when(is_k, F.col("sum_return_pct"))).alias(f"sum_{k}"),
             F.max(F.when(is_k, F.col("max_drawdown_pct"))).alias(f"max_{k}"),
-            F.min(F.when(is_k, F.col("min_drawdown_pct"))).alias(f"min_{k}"),
         ]
     grouped = totals.groupBy(*keys) if keys else totals.groupBy()
     return grouped.agg(F.struct(*fields).alias("totals"))

@@ -52,6 +52,15 @@ def run_backtest(
     return spark.read.parquet(summary_path)
 
 
+def read_as(df: DataFrame, path: str) -> DataFrame:
+    """The table that ``df`` was written to, with ``df``'s own types.
+
+    Spark would otherwise guess the type of partition folders and read a
+    ticker such as ``0700`` as a number.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def run_monthly_series(
     daily: DataFrame, series_path: str, report_path: str, mode: str = "errorifexists", **options
 ) -> DataFrame:
@@ -66,7 +75,7 @@ def run_monthly_series(
     series.repartition("asset").sortWithinPartitions("asset", "date").write.mode(mode).partitionBy(
         "asset"
     ).parquet(series_path)
-    written = spark.read.parquet(series_path)
+    written = read_as(series, series_path)
     se.worst_drawdown_report(written).write.mode(mode).parquet(report_path)
     return written
 
@@ -107,7 +116,7 @@ def run_ingest(
         ).write.mode(mode).parquet(rejected_files_path)
     typed = pfiles.latest_line_per_day(classified.where(F.col("reason").isNull())).select(*pfiles.INGEST_COLUMNS)
     typed.repartition("asset").write.mode(mode).partitionBy("asset").parquet(table_path)
-    written = spark.read.parquet(table_path)
+    written = read_as(typed, table_path)
     repeated = written.groupBy("asset", "date").count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise DuplicateRowsError(f"{table_path} holds an (asset, date) more than once")
@@ -158,10 +167,9 @@ def run_file_monthly_series(
 ) -> DataFrame:
     """Price files straight to the monthly series, partitioned by asset; rejected lines quarantined."""
     prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path, mode)
-    se.monthly_series(prices).repartition("asset").sortWithinPartitions("asset", "date").write.mode(
-        mode
-    ).partitionBy("asset").parquet(series_path)
-    return spark.read.parquet(series_path)
+    series = se.monthly_series(prices)
+    series.repartition("asset").sortWithinPartitions("asset", "date").write.mode(mode).partitionBy("asset").parquet(series_path)
+    return read_as(series, series_path)
 
 
 def run_file_yearly_series(

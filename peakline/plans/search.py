@@ -11,6 +11,7 @@ Only a count of unfinished searches reaches the driver between rounds.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,15 @@ def _last_round(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
     return best
 
 
+def _fingerprint(quotes: DataFrame, searches: DataFrame, long_only: bool) -> str:
+    """A name for what a search depends on: the same for equal rows in any order, another for any change."""
+    parts = []
+    for df in (quotes, searches):
+        row = F.xxhash64(*df.columns)
+        parts += df.agg(F.count("*"), F.coalesce(F.bit_xor(row), F.lit(0)), F.coalesce(F.sum(F.pmod(row, F.lit(1 << 30))), F.lit(0))).first()
+    return hashlib.sha256(repr((parts, long_only)).encode()).hexdigest()[:16]
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -71,13 +81,15 @@ def run_optimize_allocation(
 ) -> DataFrame:
     """Hill-climb every search from raw quotes, writing state after each round; resume if state exists.
 
-    ``state_dir`` defaults to ``<spark.checkpoint.dir>/allocation_search``; pass
-    the same folder to resume. With ``output`` the result rows are also
+    State lies in a subfolder of ``state_dir`` (``<spark.checkpoint.dir>/allocation_search``
+    by default) that is named after the quotes, the searches and ``long_only``:
+    the same call resumes, any other search starts afresh. With ``output`` the result rows are also
     written there as Parquet (one row per search), with save ``mode``. ``stop_after`` runs at
     most that many rounds in this call (a time-boxed run); the result then
     reflects the last finished round, and a later call carries on.
     """
     state_dir = (state_dir or f"{checkpoint_root(spark)}/allocation_search").rstrip("/")
+    state_dir = f"{state_dir}/{_fingerprint(quotes, searches, long_only)}"
     last = _last_round(spark, state_dir)
     if last is None:
         state, r = _initial(spark, daily_prices(quotes), searches, state_dir), 0

@@ -44,6 +44,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -80,13 +80,16 @@ def classified_lines(price_files: DataFrame, price_lines: DataFrame) -> DataFram
     )
     # One manifest row per path: a huge file costs its lines' worth of work,
     # nothing more, and a skewed partition is split by adaptive execution.
-    lines = drop_blank_lines(price_lines).join(files, "path", "left")
-    date_text = field(F.col("value"), DATE_FIELD)
-    price_text = field(F.col("value"), PRICE_FIELD)
-    price, valid = parse_decimal(price_text)
+    # Fields are cut from a line once, before the join, not in every expression after it.
+    fields = drop_blank_lines(price_lines).select(
+        "path", "line_no", "value",
+        field(F.col("value"), DATE_FIELD).alias("date_text"), field(F.col("value"), PRICE_FIELD).alias("price_text"),
+    )
+    lines = fields.join(files, "path", "left")
+    price, valid = parse_decimal(F.col("price_text"))
     parsed = lines.select(
         "path", "line_no", "value", "file_id", "asset", "asset_class", "date_format", "registered_at", "_listed",
-        parse_date(date_text, F.col("date_format")).alias("date"),
+        parse_date(F.col("date_text"), F.col("date_format")).alias("date"),
         price.alias("price"),
         valid.alias("price_valid"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from peakline.operators import quotes as qt
 from peakline.operators import series as se
-from peakline.plans.storage import checkpoint_root, fresh_path
+from peakline.plans.storage import checkpoint_root, fresh_path, is_folder
 from peakline.sources import price_files as pfiles
 from peakline.sources.tables import PRICE_FILES, PRICE_LINES, QUOTES
 from peakline.streaming.upsert import bucket_of, merge_batch, read_buckets, replace_buckets
@@ -28,14 +28,14 @@ N_BUCKETS = 16
 def file_stream(spark: SparkSession, schema: T.StructType, path: str, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema.
 
-    ``path`` is a folder that receives new files, or ``folder/name.parquet``
-    for one table file in a shared folder (read through a name filter, since
-    a file stream watches folders). ``max_files`` bounds the files per batch.
+    ``path`` is a folder that receives new files, such as a table of many
+    part files, or one table file in a shared folder (read through a name
+    filter, since a file stream watches folders). ``max_files`` bounds the files per batch.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import close, d, rows_by
 from peakline.operators import allocation as al
 from peakline.operators import series as se
+from peakline.functions.scoring import allocation_measures
 from peakline.plans.search import run_optimize_allocation
 
 DAILY_SCHEMA = "asset string, date date, price double, price_valid boolean, asset_class string"
@@ -179,3 +180,14 @@ def test_persisted_search_equals_fold_and_resumes(spark, two_assets, scratch_dir
     assert resumed == fold
     again = sorted(run_optimize_allocation(spark, quotes, searches, state_dir=state).collect())
     assert again == fold
+    # Another search in the same folder does not pick up this one's state.
+    other = searches.withColumn("search_id", F.col("search_id") + 100)
+    found = run_optimize_allocation(spark, quotes, other, state_dir=state, stop_after=1)
+    assert {r.search_id for r in found.collect()} == {r.search_id for r in other.collect()}
+
+
+def test_negative_share_has_no_drawdown(spark):
+    totals = F.struct(*[F.lit(v).alias(f"{name}_{k}") for k in ("stock", "bond", "other") for name, v in (("sum", 10.0), ("max", 20.0))])
+    measures = allocation_measures(F.lit(150.0), F.lit(0.0), F.lit(-50.0), totals)
+    row = spark.range(1).select(*[v.alias(k) for k, v in measures.items()]).first()
+    assert (row.total_return_pct, row.dd_stock, row.dd_bond, row.dd_other) == (10.0, 30.0, 0.0, 0.0)

@@ -178,3 +178,11 @@ def test_exported_yearly_lines_read_back(spark, data_root):
         else:
             start, end = (dt.date(*reversed([int(x) for x in t.split("-")])) for t in episode.split(" --> "))
             assert (start, end) == (want["worst_peak_date"], want["worst_trough_date"])
+
+
+def test_written_tables_keep_tickers_as_text(spark, scratch_dir):
+    rows = [(asset, "stock", d(f"2020-0{m}-03"), 10.0 * m, True) for asset in ("0005", "5", "0700") for m in (1, 2, 3)]
+    daily = spark.createDataFrame(rows, "asset string, asset_class string, date date, price double, price_valid boolean")
+    written = run_monthly_series(daily, f"{scratch_dir}/series", f"{scratch_dir}/report")
+    assert {r.asset for r in written.collect()} == {"0005", "5", "0700"}
+    assert {r.asset for r in spark.read.parquet(f"{scratch_dir}/report").collect()} <= {"0005", "5", "0700"}

@@ -76,3 +76,10 @@ def test_price_file_stream_handles_lines_before_their_manifest(spark, data_root,
     prices = spark.read.parquet(f"{run}/out/prices").select(*pf.INGEST_COLUMNS)
     assert _same(prices, pf.ingest_price_files(files, lines))
     assert _same(jobs.read_quarantine(spark, f"{run}/out"), pf.rejected_lines(files, lines))
+
+
+def test_streams_read_a_table_of_part_files(spark, data_root, scratch_dir):
+    quotes = read_quotes(spark, os.path.join(data_root, "odd"))
+    quotes.repartition(3).write.parquet(f"{scratch_dir}/quotes.parquet")
+    jobs.start_current_quotes(spark, f"{scratch_dir}/quotes.parquet", f"{scratch_dir}/out", f"{scratch_dir}/ck", available_now=True).awaitTermination()
+    assert _same(spark.read.parquet(f"{scratch_dir}/out").select(*qt.QUOTE_COLUMNS), qt.current_quotes(quotes))
