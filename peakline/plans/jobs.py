@@ -25,7 +25,7 @@ from peakline.plans.storage import checkpoint_root, persist
 from peakline.sources import export
 from peakline.sources import price_files as pfiles
 from peakline.sources.tables import PRICE_FILES, PRICE_LINES
-from peakline.streaming.upsert import bucket_of, merge_batch
+from peakline.streaming.jobs import current_table, read_current_quotes
 
 
 def run_backtest(
@@ -135,18 +135,15 @@ def run_export_yearly_series(
     export.write_lines(export.yearly_lines(se.yearly_series(daily, begin_year, end_year)), path, mode)
 
 
-def run_current_quotes(quotes: DataFrame, table_path: str, n_buckets: int = 16) -> DataFrame:
+def run_current_quotes(quotes: DataFrame, table_path: str) -> DataFrame:
     """Upsert quotes into the current-quotes table keyed by asset and quote time.
 
-    The table is bucketed by asset; only buckets that receive quotes are
-    rewritten, and the merge keeps, per key, the latest received version, so
-    running it again with the same or older quotes changes nothing.
+    The quotes are added as a batch of their own. Readers keep, per key, the
+    latest received version, so running it again with the same or older quotes
+    changes nothing.
     """
-    def reduce(rows: DataFrame) -> DataFrame:
-        return qt.current_quotes(rows.drop("bucket")).withColumn("bucket", bucket_of(["asset"], n_buckets))
-
-    merge_batch(quotes, table_path, ["asset"], n_buckets, reduce)
-    return quotes.sparkSession.read.parquet(table_path).select(*qt.QUOTE_COLUMNS)
+    current_table(table_path).append(qt.current_quotes(quotes))
+    return read_current_quotes(quotes.sparkSession, table_path)
 
 
 def _file_prices(

@@ -1,2 +1,2 @@
 """Streaming versions of the current-quotes, monthly-series and price-file load
-jobs: file streams merged batch by batch into bucketed tables."""
+jobs: file streams whose batches add to tables."""

@@ -4,10 +4,10 @@
     python -m peakline.streaming monthly_series QUOTES_DIR OUT_DIR CHECKPOINT
     python -m peakline.streaming ingest PRICE_FILES_DIR PRICE_LINES_DIR OUT_DIR CHECKPOINT
 
-Input folders receive new Parquet files; the job merges each batch into its
-tables and resumes from CHECKPOINT after a stop. ``--available-now``
-processes what is there and stops; ``--buckets`` sets the number of table
-buckets (more buckets, less rewritten per batch).
+Input folders receive new Parquet files; the job adds each batch to its tables
+and resumes from CHECKPOINT after a stop. ``--available-now`` processes what is
+there and stops. Read the tables with the functions of
+``peakline.streaming.jobs``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m peakline.streaming", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["current_quotes", "monthly_series", "ingest"])
     parser.add_argument("paths", nargs="+")
-    parser.add_argument("--buckets", type=int, default=jobs.N_BUCKETS)
     parser.add_argument("--available-now", action="store_true")
     parser.add_argument("--max-files", type=int, default=None)
     args = parser.parse_args(argv)
@@ -32,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     if len(args.paths) != needed:
         parser.error(f"{args.job} takes {needed} paths")
     spark = SparkSession.builder.appName(f"peakline-stream-{args.job}").getOrCreate()
-    options = {"n_buckets": args.buckets, "available_now": args.available_now, "max_files": args.max_files}
+    options = {"available_now": args.available_now, "max_files": args.max_files}
     if args.job == "current_quotes":
         source, table, checkpoint = args.paths
         query = jobs.start_current_quotes(spark, source, table, checkpoint, **options)

@@ -2,11 +2,11 @@
 
 Inputs are read as file streams with declared schemas, in any arrival
 order, with no watermark: a row that arrives years late still counts. Each
-micro-batch is merged into bucketed Parquet tables (see
-``peakline.streaming.upsert``); the streaming checkpoint records which input
-files are done, and the merges are idempotent, so a stopped job resumes
-without losing or doubling rows. Once every row has arrived, each table
-equals the batch job over the whole input.
+micro-batch only adds to its tables (see ``peakline.streaming.upsert``), which
+are read with the ``read_`` functions here. The streaming checkpoint records
+which input files are done, so a stopped job resumes without losing or
+doubling rows. Once every row has arrived, each table equals the batch job
+over the whole input.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from peakline.operators import series as se
 from peakline.plans.storage import checkpoint_root, fresh_path, is_folder
 from peakline.sources import price_files as pfiles
 from peakline.sources.tables import PRICE_FILES, PRICE_LINES, QUOTES
-from peakline.streaming.upsert import bucket_of, merge_batch, read_buckets, replace_buckets
-
-N_BUCKETS = 16
+from peakline.streaming.upsert import BatchTable, latest_batch
 
 
 def file_stream(spark: SparkSession, schema: T.StructType, path: str, max_files: int | None = None) -> DataFrame:
@@ -44,21 +42,25 @@ def file_stream(spark: SparkSession, schema: T.StructType, path: str, max_files:
 # --------------------------------------------------------------------------- current quotes
 
 
-def _current_reduce(n_buckets: int):
-    def reduce(rows: DataFrame) -> DataFrame:
-        return qt.current_quotes(rows.drop("bucket")).withColumn("bucket", bucket_of(["asset"], n_buckets))
+def current_table(path: str) -> BatchTable:
+    return BatchTable(path, qt.current_quotes)
+
 
-    return reduce
+def read_current_quotes(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current quotes of a stream or of repeated upserts."""
+    return current_table(table_path).read(spark).select(*qt.QUOTE_COLUMNS)
 
 
 def start_current_quotes(
-    spark: SparkSession, quotes_path: str, table_path: str, checkpoint: str, n_buckets: int = N_BUCKETS,
+    spark: SparkSession, quotes_path: str, table_path: str, checkpoint: str,
     available_now: bool = False, max_files: int | None = None,
 ):
     """Keep ``table_path`` equal to ``current_quotes`` over every quote file seen so far."""
+    table = current_table(table_path)
+    table.check_resumes(spark, checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table_path, ["asset"], n_buckets, _current_reduce(n_buckets))
+        table.append(qt.current_quotes(batch), batch_id)
 
     stream = file_stream(spark, QUOTES, quotes_path, max_files)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -68,34 +70,30 @@ def start_current_quotes(
 # --------------------------------------------------------------------------- monthly series
 
 
-def _daily_reduce(n_buckets: int):
-    def reduce(rows: DataFrame) -> DataFrame:
-        return qt.choose_daily(rows.drop("bucket")).withColumn("bucket", bucket_of(["asset"], n_buckets))
-
-    return reduce
+def read_monthly_series(spark: SparkSession, series_path: str) -> DataFrame:
+    """The monthly series of a stream, each asset as last restated."""
+    return BatchTable(series_path, latest_batch("asset")).read(spark).select(*se.SERIES_COLUMNS)
 
 
 def start_monthly_series(
     spark: SparkSession, quotes_path: str, daily_path: str, series_path: str, checkpoint: str,
-    n_buckets: int = N_BUCKETS, available_now: bool = False, max_files: int | None = None,
+    available_now: bool = False, max_files: int | None = None,
 ):
     """Keep ``series_path`` equal to ``monthly_series`` over every quote seen so far.
 
-    Each batch is merged into a daily-price table; then every asset in the
-    buckets the batch touched has its monthly series recomputed from its
-    daily rows and restated, because a late row or a correction can change
-    the sampled rows and every later measure of its asset.
+    Each batch adds to a daily-price table; then every asset in the batch has
+    its monthly series recomputed from its daily rows and restated, because a
+    late row or a correction can change the sampled rows and every later
+    measure of its asset.
     """
+    daily, series = BatchTable(daily_path, qt.choose_daily), BatchTable(series_path, latest_batch("asset"))
+    for table in (daily, series):
+        table.check_resumes(spark, checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        candidates = qt.daily_candidates(batch)
-        buckets = merge_batch(candidates, daily_path, ["asset"], n_buckets, _daily_reduce(n_buckets))
-        if not buckets:
-            return
-        like = qt.choose_daily(candidates).withColumn("bucket", bucket_of(["asset"], n_buckets))
-        daily = read_buckets(daily_path, buckets, like)
-        series = se.monthly_series(daily).withColumn("bucket", bucket_of(["asset"], n_buckets))
-        replace_buckets(series, series_path)
+        daily.append(qt.choose_daily(qt.daily_candidates(batch)), batch_id)
+        changed = daily.read(batch.sparkSession, only=batch.select("asset"))
+        series.append(se.monthly_series(changed).withColumn("batch", F.lit(batch_id)), batch_id)
 
     stream = file_stream(spark, QUOTES, quotes_path, max_files)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -126,65 +124,38 @@ def _envelope(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _distinct_reduce(columns: list[str]):
-    def reduce(rows: DataFrame) -> DataFrame:
-        return rows.select(*columns, "bucket").distinct()
-
-    return reduce
-
-
-def _typed_reduce(n_buckets: int):
-    def reduce(rows: DataFrame) -> DataFrame:
-        return pfiles.latest_line_per_day(rows.drop("bucket")).withColumn("bucket", bucket_of(["asset"], n_buckets))
-
-    return reduce
-
-
 def start_ingest(
     spark: SparkSession, price_files_path: str, price_lines_path: str, out_dir: str, checkpoint: str,
-    n_buckets: int = N_BUCKETS, available_now: bool = False, max_files: int | None = None,
+    available_now: bool = False, max_files: int | None = None,
 ):
     """Load price files continuously into ``out_dir/prices`` and ``out_dir/quarantine``.
 
     Manifest rows and lines arrive as two streams in any order, merged into
     one stream of envelopes so a single writer owns the tables. Landed
-    manifest rows and lines are kept (bucketed by path); each batch
-    reclassifies the lines of the path buckets it touched, restates their
-    quarantine rows (a line quarantined as unlisted leaves the quarantine once
-    its manifest row arrives) and merges their loaded rows into the price
-    table, where the latest registered file, then file id, then line wins.
+    manifest rows and lines are kept; each batch classifies all lines of its
+    paths again, restates their quarantine rows (a line quarantined as
+    unlisted leaves the quarantine once its manifest row arrives) and adds
+    their loaded rows to the price table, where the latest registered file,
+    then file id, then line wins.
     """
-    files_dir, lines_dir = f"{out_dir}/landing_files", f"{out_dir}/landing_lines"
-    prices_dir, quarantine_dir = f"{out_dir}/prices", f"{out_dir}/quarantine"
-    file_cols = [f.name for f in PRICE_FILES.fields]
-    line_cols = [f.name for f in PRICE_LINES.fields]
+    files_table = BatchTable(f"{out_dir}/landing_files", DataFrame.distinct)
+    lines_table = BatchTable(f"{out_dir}/landing_lines", DataFrame.distinct)
+    prices, quarantine = _prices_table(out_dir), _quarantine_table(out_dir)
+    for table in (files_table, lines_table, prices, quarantine):
+        table.check_resumes(spark, checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        touched = set()
-        touched |= set(merge_batch(batch.where(F.col("kind") == "file").select(*file_cols), files_dir,
-                                   ["path"], n_buckets, _distinct_reduce(file_cols)))
-        touched |= set(merge_batch(batch.where(F.col("kind") == "line").select(*line_cols), lines_dir,
-                                   ["path"], n_buckets, _distinct_reduce(line_cols)))
-        batch.unpersist()
-        if not touched:
-            return
-        buckets = sorted(touched)
-        spark_ = batch.sparkSession
-        lines_like = spark_.createDataFrame([], T.StructType([*PRICE_LINES.fields, T.StructField("bucket", T.IntegerType())]))
-        files_like = spark_.createDataFrame([], T.StructType([*PRICE_FILES.fields, T.StructField("bucket", T.IntegerType())]))
-        lines = read_buckets(lines_dir, buckets, lines_like).drop("bucket")
-        files = read_buckets(files_dir, list(range(n_buckets)), files_like).drop("bucket")
-        classified = pfiles.classified_lines(files, lines).checkpoint()
-        quarantine = classified.where(F.col("reason").isNotNull()).select(
-            "path", "line_no", "value", "reason", bucket_of(["path"], n_buckets).alias("bucket")
-        )
-        # One marker row (all null) per touched bucket, so that a bucket whose
-        # lines all loaded is still replaced; readers drop the markers.
-        markers = spark_.createDataFrame([(None, None, None, None, b) for b in buckets], quarantine.schema)
-        replace_buckets(quarantine.unionByName(markers), quarantine_dir)
-        loaded = pfiles.latest_line_per_day(classified.where(F.col("reason").isNull()))
-        merge_batch(loaded, prices_dir, ["asset"], n_buckets, _typed_reduce(n_buckets))
+        session = batch.sparkSession
+        files_table.append(batch.where("kind = 'file'").select(*PRICE_FILES.names).distinct(), batch_id)
+        lines_table.append(batch.where("kind = 'line'").select(*PRICE_LINES.names).distinct(), batch_id)
+        paths = batch.select("path").distinct()
+        classified = pfiles.classified_lines(files_table.read(session), lines_table.read(session, only=paths)).persist()
+        rejected = classified.where("reason is not null").select("path", "line_no", "value", "reason")
+        # A row without a reason restates a path that may have no rejected lines any more; readers drop it.
+        restated = rejected.unionByName(paths, allowMissingColumns=True)
+        quarantine.append(restated.withColumn("batch", F.lit(batch_id)), batch_id)
+        prices.append(pfiles.latest_line_per_day(classified.where("reason is null")), batch_id)
+        classified.unpersist()
 
     files_stream = _envelope(file_stream(spark, PRICE_FILES, price_files_path, max_files), "file")
     lines_stream = _envelope(file_stream(spark, PRICE_LINES, price_lines_path, max_files), "line")
@@ -194,9 +165,22 @@ def start_ingest(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _prices_table(out_dir: str) -> BatchTable:
+    return BatchTable(f"{out_dir}/prices", pfiles.latest_line_per_day)
+
+
+def _quarantine_table(out_dir: str) -> BatchTable:
+    return BatchTable(f"{out_dir}/quarantine", latest_batch("path"))
+
+
+def read_prices(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed price table of a price-file stream."""
+    return _prices_table(out_dir).read(spark).select(*pfiles.INGEST_COLUMNS)
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantine table of a price-file stream, without bucket markers."""
-    return spark.read.parquet(f"{out_dir}/quarantine").where(F.col("reason").isNotNull()).drop("bucket")
+    """The lines that a price-file stream could not load, with the reason."""
+    return _quarantine_table(out_dir).read(spark).where("reason is not null").drop("batch")
 
 
 # --------------------------------------------------------------------------- one-shot runs over a folder
@@ -212,7 +196,7 @@ def current_quotes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_current_quotes(spark, f"{data_dir}/quotes.parquet", f"{run}/table", f"{run}/checkpoint",
                              available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/table").select(*qt.QUOTE_COLUMNS)
+    return read_current_quotes(spark, f"{run}/table")
 
 
 def monthly_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +205,7 @@ def monthly_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_monthly_series(spark, f"{data_dir}/quotes.parquet", f"{run}/daily", f"{run}/series",
                              f"{run}/checkpoint", available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/series").select(*se.SERIES_COLUMNS)
+    return read_monthly_series(spark, f"{run}/series")
 
 
 def ingest_price_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,4 +214,4 @@ def ingest_price_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_ingest(spark, f"{data_dir}/price_files.parquet", f"{data_dir}/price_lines.parquet", run,
                      f"{run}/checkpoint", available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/prices").select(*pfiles.INGEST_COLUMNS)
+    return read_prices(spark, run)

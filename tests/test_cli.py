@@ -31,9 +31,10 @@ def test_stream_runner_catches_up(spark, data_root, scratch_dir):
     from peakline.operators import quotes as qt
     from peakline.sources.tables import read_quotes
     from peakline.streaming.__main__ import main as stream_main
+    from peakline.streaming.jobs import read_current_quotes
 
     data = os.path.join(data_root, "sf0.001")
     table = f"{scratch_dir}/current"
-    args = ["current_quotes", f"{data}/quotes.parquet", table, f"{scratch_dir}/ck", "--available-now", "--buckets", "4"]
+    args = ["current_quotes", f"{data}/quotes.parquet", table, f"{scratch_dir}/ck", "--available-now"]
     assert stream_main(args) == 0
-    assert spark.read.parquet(table).count() == qt.current_quotes(read_quotes(spark, data)).count()
+    assert read_current_quotes(spark, table).count() == qt.current_quotes(read_quotes(spark, data)).count()

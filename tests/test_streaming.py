@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from peakline.operators import quotes as qt
@@ -52,9 +54,9 @@ def test_quote_streams_survive_restarts_and_late_rows(spark, data_root, scratch_
                                   max_files=1).awaitTermination()
         jobs.start_monthly_series(spark, inbox, f"{run}/daily", f"{run}/series", f"{run}/ck_series",
                                   available_now=True, max_files=1).awaitTermination()
-    current = spark.read.parquet(f"{run}/current").select(*qt.QUOTE_COLUMNS)
+    current = jobs.read_current_quotes(spark, f"{run}/current")
     assert _same(current, qt.current_quotes(quotes))
-    series = spark.read.parquet(f"{run}/series").select(*se.SERIES_COLUMNS)
+    series = jobs.read_monthly_series(spark, f"{run}/series")
     assert _same(series, se.monthly_series(qt.daily_prices(quotes)))
 
 
@@ -73,7 +75,7 @@ def test_price_file_stream_handles_lines_before_their_manifest(spark, data_root,
     _land(f"{staged}/lines", f"{run}/in_lines", range(2, 3))
     _land(f"{staged}/files", f"{run}/in_files", range(1, 3))
     jobs.start_ingest(*args, available_now=True, max_files=1).awaitTermination()
-    prices = spark.read.parquet(f"{run}/out/prices").select(*pf.INGEST_COLUMNS)
+    prices = jobs.read_prices(spark, f"{run}/out")
     assert _same(prices, pf.ingest_price_files(files, lines))
     assert _same(jobs.read_quarantine(spark, f"{run}/out"), pf.rejected_lines(files, lines))
 
@@ -82,4 +84,11 @@ def test_streams_read_a_table_of_part_files(spark, data_root, scratch_dir):
     quotes = read_quotes(spark, os.path.join(data_root, "odd"))
     quotes.repartition(3).write.parquet(f"{scratch_dir}/quotes.parquet")
     jobs.start_current_quotes(spark, f"{scratch_dir}/quotes.parquet", f"{scratch_dir}/out", f"{scratch_dir}/ck", available_now=True).awaitTermination()
-    assert _same(spark.read.parquet(f"{scratch_dir}/out").select(*qt.QUOTE_COLUMNS), qt.current_quotes(quotes))
+    assert _same(jobs.read_current_quotes(spark, f"{scratch_dir}/out"), qt.current_quotes(quotes))
+
+
+def test_a_new_checkpoint_on_an_old_table_is_refused(spark, data_root, scratch_dir):
+    quotes = os.path.join(data_root, "odd", "quotes.parquet")
+    jobs.start_current_quotes(spark, quotes, f"{scratch_dir}/out", f"{scratch_dir}/ck", available_now=True).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.start_current_quotes(spark, quotes, f"{scratch_dir}/out", f"{scratch_dir}/new", available_now=True)

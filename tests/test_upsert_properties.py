@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peakline.operators import quotes as qt
 from peakline.sources.tables import read_quotes
-from peakline.streaming.upsert import bucket_of, merge_batch
+from peakline.streaming.upsert import BatchTable, latest_batch
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -25,16 +25,32 @@ def test_merging_slices_in_any_order_equals_one_pass(spark, data_root, parts, se
     random.Random(seed).shuffle(order)
     order.append(order[0])  # a replayed batch
 
-    def reduce(rows):
-        return qt.current_quotes(rows.drop("bucket")).withColumn("bucket", bucket_of(["asset"], 4))
-
-    table = tempfile.mkdtemp(prefix="peakline-merge-") + "/current"
+    table = BatchTable(tempfile.mkdtemp(prefix="peakline-merge-") + "/current", qt.current_quotes, compact_after=2)
     for p in order:
-        merge_batch(quotes.where(F.col("_part") == p).drop("_part"), table, ["asset"], 4, reduce)
-    merged = spark.read.parquet(table).select(*qt.QUOTE_COLUMNS)
+        table.append(quotes.where(F.col("_part") == p).drop("_part"))
+    merged = table.read(spark).select(*qt.QUOTE_COLUMNS)
     expected = qt.current_quotes(quotes.drop("_part"))
 
     def rows(df):
         return sorted(tuple(repr(r[c]) for c in qt.QUOTE_COLUMNS) for r in df.collect())
 
     assert rows(merged) == rows(expected)
+
+
+def test_a_replayed_batch_is_written_once_and_half_a_write_does_not_count(spark, scratch_dir):
+    table = BatchTable(f"{scratch_dir}/table", latest_batch("k"), compact_after=2)
+
+    def rows(batch, *pairs):
+        return spark.createDataFrame([(k, v, batch) for k, v in pairs], "k string, v int, batch int")
+
+    table.append(rows(0, ("a", 1), ("a", 1), (None, 2)), 0)
+    rows(1, ("a", 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/batch-000000000001-stopped")
+    assert sorted(r["v"] for r in table.read(spark).collect()) == [1, 1, 2]
+    for _ in range(2):
+        table.append(rows(1, ("a", 3), ("b", 4), ("b", 4)), 1)
+        assert sorted(r["v"] for r in table.read(spark).collect()) == [2, 3, 4, 4]
+    table.append(rows(2, (None, 5)), 2)
+    assert len(table.folders(spark)) == 1
+    table.append(rows(3, ("b", 6)), 3)
+    assert sorted(r["v"] for r in table.read(spark).collect()) == [3, 5, 6]
+    assert [r["v"] for r in table.read(spark, only=spark.createDataFrame([(None,)], "k string")).collect()] == [5]
