@@ -41,12 +41,17 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return qt.daily_prices(read_quotes(spark, data_dir))
 
 
+def _monthly(spark: SparkSession, data_dir: str, begin: date | None = None) -> DataFrame:
+    return qt.first_prices(read_quotes(spark, data_dir), every_day_of=begin)
+
+
 def _backtest_series(spark: SparkSession, data_dir: str, begin: date = BACKTEST_BEGIN) -> DataFrame:
-    return se.monthly_series(_daily(spark, data_dir), begin=begin)
+    return se.monthly_series(_monthly(spark, data_dir, begin), begin=begin)
 
 
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.yearly_series(_daily(spark, data_dir), YEARS_BEGIN, YEARS_END)
+    quotes = qt.filter_years(read_quotes(spark, data_dir), YEARS_BEGIN, YEARS_END)
+    return se.yearly_series(qt.first_prices(quotes, "year"), YEARS_BEGIN, YEARS_END)
 
 
 def _files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,20 +107,20 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices sampled to about one row a month by month number, all of January 2007 kept."""
-    daily = _daily(spark, data_dir).select("asset", "date", "price")
-    return se.sample_monthly(daily, begin=BACKTEST_BEGIN)
+    rows = _monthly(spark, data_dir, BACKTEST_BEGIN).select("asset", "date", "price")
+    return se.sample_monthly(rows, begin=BACKTEST_BEGIN)
 
 
 def sample_monthly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices sampled to the first row of each calendar month."""
-    daily = _daily(spark, data_dir).select("asset", "date", "price")
-    return se.sample_monthly_calendar(daily).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+    rows = _monthly(spark, data_dir).select("asset", "date", "price")
+    return se.sample_monthly_calendar(rows).withColumn("year", F.year("date")).withColumn("month", F.month("date"))
 
 
 def sample_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices sampled to the first row of each calendar year."""
-    daily = _daily(spark, data_dir).select("asset", "date", "price")
-    return se.sample_yearly(daily).withColumn("year", F.year("date"))
+    rows = qt.first_prices(read_quotes(spark, data_dir), "year").select("asset", "date", "price")
+    return se.sample_yearly(rows).withColumn("year", F.year("date"))
 
 
 def running_peak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +165,12 @@ def running_worst_drawdown_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset-risk series: monthly points with peak, returns, drawdown and worst episode."""
-    return se.monthly_series(_daily(spark, data_dir))
+    return se.monthly_series(_monthly(spark, data_dir))
 
 
 def monthly_series_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series with exactly one point per calendar month."""
-    return se.monthly_series(_daily(spark, data_dir), calendar=True)
+    return se.monthly_series(_monthly(spark, data_dir), calendar=True)
 
 
 def monthly_series_drop_bad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,17 +180,17 @@ def monthly_series_drop_bad(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, the worst drawdown episode of its monthly series, by money drop."""
-    return se.worst_drawdown_report(se.monthly_series(_daily(spark, data_dir)))
+    return se.worst_drawdown_report(se.monthly_series(_monthly(spark, data_dir)))
 
 
 def max_drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, the maximum drawdown of its monthly series, by percentage."""
-    return se.worst_drawdown_report(se.monthly_series(_daily(spark, data_dir)), rank_by="pct")
+    return se.worst_drawdown_report(se.monthly_series(_monthly(spark, data_dir)), rank_by="pct")
 
 
 def asset_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset: return over its history, final peak and worst drawdown with dates."""
-    return se.asset_risk_report(se.monthly_series(_daily(spark, data_dir)))
+    return se.asset_risk_report(se.monthly_series(_monthly(spark, data_dir)))
 
 
 def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,24 +264,24 @@ def average_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest of every portfolio over 2008 and 2009."""
-    return pf.backtest(_daily(spark, data_dir), read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END)
+    return pf.backtest(_monthly(spark, data_dir, BACKTEST_BEGIN), read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END)
 
 
 def backtest_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest of 2008 and 2009 split by the stock / bond / other class of the holdings."""
-    return pf.backtest_by_class(_daily(spark, data_dir), read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END)
+    return pf.backtest_by_class(_monthly(spark, data_dir, BACKTEST_BEGIN), read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END)
 
 
 def backtest_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest with the range compared as whole dates (2007-01-01 to 2009-01-01)."""
     return pf.backtest(
-        _daily(spark, data_dir), read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END, bounds="dates"
+        _monthly(spark, data_dir, BACKTEST_BEGIN), read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END, bounds="dates"
     )
 
 
 def backtest_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest over the whole quote history, 1991 to 2024."""
-    return pf.backtest(_daily(spark, data_dir), read_holdings(spark, data_dir), HISTORY_BEGIN, HISTORY_END)
+    return pf.backtest(_monthly(spark, data_dir, HISTORY_BEGIN), read_holdings(spark, data_dir), HISTORY_BEGIN, HISTORY_END)
 
 
 def compound_capital(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,14 +423,14 @@ def allocation_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hill-climbing round of every search."""
-    return al.search_round(_daily(spark, data_dir), read_searches(spark, data_dir))
+    return al.search_round(qt.first_prices(read_quotes(spark, data_dir), "year"), read_searches(spark, data_dir))
 
 
 def optimize_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search hill-climbed to its best split."""
-    return al.optimize_allocation(_daily(spark, data_dir), read_searches(spark, data_dir))
+    return al.optimize_allocation(qt.first_prices(read_quotes(spark, data_dir), "year"), read_searches(spark, data_dir))
 
 
 def optimize_allocation_long_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search hill-climbed without ever borrowing from the other class."""
-    return al.optimize_allocation(_daily(spark, data_dir), read_searches(spark, data_dir), long_only=True)
+    return al.optimize_allocation(qt.first_prices(read_quotes(spark, data_dir), "year"), read_searches(spark, data_dir), long_only=True)

@@ -7,8 +7,9 @@ those rows over ``salts`` buckets by a hash of another column, and copies
 only the hot keys' rows on the other side once per bucket. Cold keys join
 exactly as before.
 
-The hot-key table has at most ``rows / threshold`` rows, a bound that holds
-whatever the data, so it is broadcast.
+Only the ``HOT_PER_SALT * salts`` most frequent keys can be hot. Any other key
+holds less than that fraction of the rows, so it does not unbalance the tasks,
+and the hot-key table has a fixed greatest length and is broadcast.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_THRESHOLD = 100_000
+HOT_PER_SALT = 4
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
-    """Keys with more than ``threshold`` rows (at most ``rows / threshold`` of them)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold).select(
-        key, F.lit(True).alias("_hot")
-    )
+def hot_keys(df: DataFrame, key: str, threshold: int, most: int) -> DataFrame:
+    """The ``most`` most frequent keys, as far as they have more than ``threshold`` rows."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
+    return counts.orderBy(F.desc("_n"), key).limit(most).select(key, F.lit(True).alias("_hot"))
 
 
 def spread_hot_keys(
@@ -50,7 +51,7 @@ def spread_hot_keys(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     if salts is None:
         salts = max(1, int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    hot = F.broadcast(hot_keys(many, key, threshold))
+    hot = F.broadcast(hot_keys(many, key, threshold, HOT_PER_SALT * salts))
     salted_many = many.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)))

@@ -68,12 +68,13 @@ def weight_by_capital(series: DataFrame, holdings: DataFrame) -> DataFrame:
     portfolio's. Held tickers without prices give no rows.
     """
     totals = total_capital(holdings).select("portfolio", "total_capital")
-    return _weighted_rows(series, holdings).join(totals, "portfolio").select(*WEIGHTED_COLUMNS)
+    # Totals join the holdings, so that the many weighted rows are not moved for them.
+    return _weighted_rows(series, clean_holdings(holdings).join(totals, "portfolio")).select(*WEIGHTED_COLUMNS)
 
 
-def _weighted_rows(series: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Held capital joined to the series rows of its asset, without the totals."""
-    held = clean_holdings(holdings)
+def _weighted_rows(series: DataFrame, held: DataFrame) -> DataFrame:
+    """Held capital, with any further columns of ``held``, joined to the series rows of its asset."""
+    more = [c for c in held.columns if c not in ("portfolio", "asset", "capital")]
     rows = series.select("asset", "date", "price", "ytd_pct", "drawdown_pct")
     return (
         spread_hot_keys(held, rows, "asset", ["portfolio"])
@@ -85,6 +86,7 @@ def _weighted_rows(series: DataFrame, holdings: DataFrame) -> DataFrame:
             "capital",
             (F.col("ytd_pct") * F.col("capital")).alias("weighted_ytd"),
             (F.col("drawdown_pct") * F.col("capital")).alias("weighted_drawdown"),
+            *more,
         )
     )
 
@@ -192,7 +194,7 @@ def backtest_years(daily: DataFrame, holdings: DataFrame, begin: date, end: date
     from peakline.operators.series import monthly_series
 
     series = monthly_series(daily, begin=begin)
-    rows = union_in_range(_weighted_rows(series, holdings), begin, end, bounds)
+    rows = union_in_range(_weighted_rows(series, clean_holdings(holdings)), begin, end, bounds)
     # Totals join the (portfolio, month) sums, not every weighted row.
     sums = rows.groupBy("portfolio", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.sum("weighted_ytd").alias("weighted_ytd"),
@@ -240,7 +242,7 @@ def holdings_issues(holdings: DataFrame, priced_assets: DataFrame) -> DataFrame:
         .when(F.col("_priced").isNull(), F.lit("no_prices"))
     )
     return (
-        counted.join(priced, "asset", "left")
+        spread_hot_keys(counted, priced, "asset", ["portfolio"], how="left")
         .select("portfolio", "asset", "capital", reason.alias("reason"), "n_copies")
         .where(F.col("reason").isNotNull())
     )

@@ -11,6 +11,7 @@ network.
 from __future__ import annotations
 
 import functools
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,26 @@ def daily_prices(quotes: DataFrame) -> DataFrame:
     return choose_daily(daily_candidates(quotes)).drop("received_at")
 
 
+def first_prices(quotes: DataFrame, unit: str = "month", every_day_of: date | None = None) -> DataFrame:
+    """The rows of ``daily_prices`` for the first day of each asset's months (or years, ``unit="year"``).
+
+    Series that are sampled by month or year give the same result on these
+    rows as on all daily ones, and one aggregate finds them: it combines
+    before its shuffle, so no daily rows are moved. In the month of
+    ``every_day_of`` all days are kept.
+    """
+    period = F.trunc("date", unit)
+    if every_day_of is not None:
+        period = F.when(F.trunc("date", "month") == F.lit(every_day_of.replace(day=1)), F.col("date")).otherwise(period)
+    earliest = (-F.unix_date("date")).alias("day")
+    chosen = F.max(F.struct(earliest, "quoted_at", "received_at", "price", "price_valid", "asset_class")).alias("q")
+    return daily_candidates(quotes).groupBy("asset", period.alias("period")).agg(chosen).select(
+        "asset",
+        F.date_from_unix_date(-F.col("q.day")).alias("date"),
+        *[F.col(f"q.{c}").alias(c) for c in ("asset_class", "price", "price_valid", "quoted_at")],
+    )
+
+
 def current_quotes(quotes: DataFrame) -> DataFrame:
     """Merge corrections: per asset and quote time, the latest received row.
 

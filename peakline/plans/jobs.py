@@ -44,7 +44,7 @@ def run_backtest(
     written rows, so the series and the capital join run once.
     """
     spark = quotes.sparkSession
-    years = pf.backtest_years(qt.daily_prices(quotes), holdings, begin, end, bounds)
+    years = pf.backtest_years(qt.first_prices(quotes, every_day_of=begin), holdings, begin, end, bounds)
     years.write.mode(mode).parquet(years_path)
     written = spark.read.parquet(years_path)
     summary = pf.average_yield(pf.portfolio_summary(written)).select(*pf.BACKTEST_COLUMNS)

@@ -14,7 +14,8 @@ def test_spread_join_equals_plain_join(spark):
     rows = spark.createDataFrame(
         [("hot", m, float(m)) for m in range(1, 13)] + [("cold", 1, 2.0)], "asset string, month int, value double"
     )
-    assert [r["asset"] for r in hot_keys(held, "asset", 10).collect()] == ["hot"]
+    assert [r["asset"] for r in hot_keys(held, "asset", 10, most=3).collect()] == ["hot"]
+    assert [r["asset"] for r in hot_keys(held, "asset", 0, most=2).collect()] == ["hot", "cold"]
     spread = spread_hot_keys(held, rows, "asset", ["portfolio"], threshold=10, salts=4)
     plain = held.join(rows, "asset")
     assert sorted(spread.select(*plain.columns).collect()) == sorted(plain.collect())

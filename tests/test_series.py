@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import close, d, rows_by
+from peakline import catalog
 from peakline.operators import portfolio as pf
+from peakline.operators import quotes as qt
 from peakline.operators import series as se
 
 DAILY_SCHEMA = "asset string, date date, price double, price_valid boolean, asset_class string"
@@ -252,3 +256,22 @@ def test_class_split_adds_up_to_the_backtest(spark, data_root):
     assert set(summed) == set(whole)
     for key, row in summed.items():
         assert close(row["r"], whole[key]["total_return_pct"], 1e-9)
+
+
+@pytest.mark.parametrize("begin", [None, d("2007-01-01")])
+def test_series_from_first_days_equal_series_from_all_days(spark, data_root, begin):
+    quotes = catalog.read_quotes(spark, os.path.join(data_root, "odd"))
+    first, every = qt.first_prices(quotes, every_day_of=begin), qt.daily_prices(quotes)
+
+    def rows(df):
+        return sorted(map(repr, df.collect()))
+
+    assert rows(se.monthly_series(first, begin=begin)) == rows(se.monthly_series(every, begin=begin))
+    assert rows(se.yearly_points(qt.first_prices(quotes, "year"))) == rows(se.yearly_points(every))
+
+
+def test_no_query_on_sampled_series_moves_daily_rows(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    for query in (catalog.monthly_series, catalog.yearly_series, catalog.backtest):
+        plan = query(spark, data)._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(asset#\d+, date#\d+", plan)
