@@ -4,11 +4,15 @@ Token counts are summed per source, language and topic. The counts are then
 raked: factors for each source, each language and each topic are adjusted in
 turn until the weighted counts meet all three target marginals. A document's
 weight is the product of its three factors, and documents are sampled with
-probabilities in proportion to it, so the sample has the target mix.
+probabilities in proportion to it, so the sample has the target mix. The size
+of the sample is a stated share of all tokens. Groups too small for their part
+of it are taken whole, and the others supply the rest.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -25,6 +29,8 @@ N_TOPICS = 8
 TOPIC_WORD_BYTES = 5
 #: A target share is in proportion to the present share to this power: large groups give way to small ones.
 TEMPER = 0.7
+#: Share of all tokens that a sample has.
+SAMPLE = 0.65
 #: Raking stops at this relative error of the marginals, or after so many rounds.
 ERROR, ROUNDS = 1e-4, 25
 
@@ -64,9 +70,29 @@ def profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     return rows.join(F.broadcast(usual), "lang").select("key", "source", "lang", topic.cast("int").alias("topic"), F.col("groups")[0].alias("tokens"))
 
 
-def tempered(cells: DataFrame, column: str) -> DataFrame:
-    """Target shares of a marginal: the present shares, evened out."""
-    totals = cells.groupBy(column).agg((F.sum("tokens").cast("double") ** TEMPER).alias("wanted"))
+def common_factor(groups: DataFrame, budget: float) -> float:
+    """The factor at which groups (tokens, wanted) supply ``budget`` tokens, if each gives factor * wanted but at most all it has.
+
+    Groups whose wanted part of their tokens agrees to about 1% are summed
+    first, so few rows are collected however many groups there are.
+    """
+    part = F.round(F.log(F.col("wanted") / F.col("tokens")) * 100).alias("part")
+    sums = groups.groupBy(part).agg(F.sum("wanted").alias("wanted"), F.sum("tokens").alias("tokens")).collect()
+    if budget >= sum(r["tokens"] for r in sums):
+        return math.inf
+    factor, rest = 0.0, sum(r["wanted"] for r in sums)
+    for r in sorted(sums, key=lambda r: r["tokens"] / r["wanted"]):
+        factor = budget / rest
+        if factor * r["wanted"] <= r["tokens"]:
+            break
+        budget, rest = budget - r["tokens"], rest - r["wanted"]
+    return factor
+
+
+def tempered(cells: DataFrame, column: str, budget: float) -> DataFrame:
+    """Target shares of a marginal in a sample of ``budget`` tokens: the present shares, evened out as far as each group's tokens go."""
+    totals = cells.groupBy(column).agg(F.sum("tokens").cast("double").alias("tokens")).withColumn("wanted", F.col("tokens") ** TEMPER)
+    totals = totals.select(column, F.least("tokens", F.col("wanted") * common_factor(totals, budget)).alias("wanted"))
     total = totals.agg(F.sum("wanted")).first()[0] or 1.0
     return totals.withColumn("wanted", F.col("wanted") / total)
 
@@ -107,22 +133,28 @@ def rake(cells: DataFrame, sources: DataFrame, langs: dict[str, float], topics:
     return fitted.select("source", "lang", "topic", "weight")
 
 
-def mix(docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, key: str = "doc_id", seed: int = 0, sample: float = SAMPLE) -> DataFrame:
     """Every document with its weight and whether it is in the sample: key, source, lang, topic, tokens, weight, probability, sampled.
 
-    The probability is the weight over the largest weight of any cell, so no
-    document is needed twice. The draw depends on the key and ``seed`` alone.
-    Documents without words carry no tokens and are never sampled.
+    The sample has about a share ``sample`` of all tokens. Probabilities are in
+    proportion to the weights and at most 1, so no document is needed twice;
+    what cells at 1 can't supply comes from the others. The draw depends on the
+    key and ``seed`` alone. Documents without words carry no tokens and are
+    never sampled.
     """
     rows = stored(profiles(docs, key), "mixing-profiles")
     cells = rows.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens"))
     cells = stored(cells.where("tokens > 0"), "mixing-tokens")
-    langs = {r["lang"]: r["wanted"] for r in tempered(cells, "lang").collect()}
-    topics = {r["topic"]: r["wanted"] for r in tempered(cells, "topic").collect()}
-    weights = stored(rake(cells, tempered(cells, "source"), langs, topics), "mixing-weights")
-    most = weights.agg(F.max("weight")).first()[0] or 1.0
+    budget = sample * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    langs = {r["lang"]: r["wanted"] for r in tempered(cells, "lang", budget).collect()}
+    topics = {r["topic"]: r["wanted"] for r in tempered(cells, "topic", budget).collect()}
+    weights = stored(rake(cells, tempered(cells, "source", budget), langs, topics), "mixing-weights")
+    parts = cells.join(weights, ["source", "lang", "topic"]).select("tokens", (F.col("weight") * F.col("tokens")).alias("wanted"))
+    factor = common_factor(parts, budget)
     draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    chance = F.when(F.col("tokens") > 0, F.col("weight") / most).otherwise(0.0)
+    part = F.col("weight") * factor
+    # Raking leaves small errors in the weights; groups that are taken whole come out just under 1.
+    chance = F.when(F.col("tokens") > 0, F.when(part > 1 - 10 * ERROR, 1.0).otherwise(part)).otherwise(0.0)
     return (
         rows.join(weights, ["source", "lang", "topic"], "left")
         .withColumn("probability", chance)

@@ -66,6 +66,16 @@ def test_mix_has_every_document_and_a_repeatable_sample(docs, no_docs):
     assert mixing.sample_mix(no_docs).isEmpty()
 
 
+def test_a_tiny_source_does_not_shrink_the_sample(spark):
+    texts = [(i, prose(i, 60), "en" if i % 3 else "de", "abcd"[i % 4], 0) for i in range(400)]
+    docs = spark.createDataFrame([*texts, (1000, prose(1000, 20), "en", "new", 0)], SCHEMA)
+    rows = mixing.mix(docs, sample=0.5).collect()
+    wanted = sum(r.tokens for r in rows) / 2
+    assert math.isclose(sum(r.tokens * r.probability for r in rows), wanted, rel_tol=0.01)
+    assert math.isclose(sum(r.tokens for r in rows if r.sampled), wanted, rel_tol=0.15)
+    assert all(r.probability == 1 for r in mixing.mix(docs, sample=1.0).collect())
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs, no_docs):
     many = spark.range(20000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
     rows = sharding.place_rows(many, 8).groupBy("shard").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"), F.max("slot").alias("last"), F.count_distinct("slot").alias("slots")).collect()
