@@ -1,8 +1,7 @@
-"""Line deduplication by content-defined chunks of lines.
+"""Line deduplication by overlapping chunks of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk
-ends, so chunk boundaries follow the content: lines put in or taken out move
-only the boundaries beside them. A chunk of several lines that occurs more
+Every line forms a chunk with the line after it, so each run of two or more
+lines is covered by chunks whatever stands around it. A chunk that occurs more
 than once in the whole table is removed everywhere but at its first place,
 after its bytes have been compared with those of the first.
 """
@@ -14,64 +13,46 @@ from pyspark.sql import functions as F
 
 from peakline.llm.steps import stored
 
-#: One in so many lines ends a chunk.
-MEAN_LINES = 4
-#: Chunks of fewer lines are never removed.
-LEAST_LINES = 2
 
-
-#: Each outer ``transform`` has an array of one value: it works that value out once and gives it a name.
-_CHUNKS = f"""
-    transform(array(split(text, '\\n', -1)), lines ->
-        transform(array(transform(lines, line -> xxhash64(line))), hashes ->
-            transform(
-                array(filter(sequence(1, size(lines)), i -> i = size(lines) or i > 1 and
-                    pmod(hashes[i - 1] ^ (shiftleft(hashes[i - 2], 1) | shiftrightunsigned(hashes[i - 2], 63)), {MEAN_LINES}) = 0)),
-                ends -> transform(ends, (last, k) -> struct(
-                    k as place,
-                    last - if(k = 0, 0, ends[k - 1]) as n_lines,
-                    xxhash64(slice(hashes, if(k = 0, 0, ends[k - 1]) + 1, last - if(k = 0, 0, ends[k - 1]))) as hash,
-                    array_join(slice(lines, if(k = 0, 0, ends[k - 1]) + 1, last - if(k = 0, 0, ends[k - 1])), '\\n') as chunk))
-            )[0]
-        )[0]
-    )[0]"""
-
-
-def _chunked(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``chunks``: per chunk its place, number of lines, hash and text. A null text has none."""
-    return docs.withColumn("chunks", F.when(F.col("text").isNotNull(), F.expr(_CHUNKS)).otherwise(F.array()))
+def _chunks(docs: DataFrame, *fields: str) -> DataFrame:
+    """One row per two neighbouring lines of ``docs`` (key, text): key, and ``fields`` of the lines' array and the first one's place."""
+    # The outer transform has an array of one value: it splits the text once and gives the lines a name.
+    pairs = f"transform(slice(sequence(0, size(lines) - 1), 1, size(lines) - 1), place -> struct({', '.join(fields)}))"
+    found = F.expr(f"transform(array(split(text, '\\n', -1)), lines -> {pairs})[0]")
+    return docs.where("text is not null").select("key", F.explode(found).alias("c")).select("key", "c.*")
 
 
 def drop_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: key, text without repeated chunks, n_lines, n_removed (lines), and the places of removed chunks.
+    """Per document: key, text without repeated chunks, n_lines, n_removed (lines), and the places of removed lines from 0 on.
 
-    The first place is the one with the smallest key, then the earliest. A
-    null text stays null, a text with all chunks removed becomes empty.
-    Documents with a null key are left as they are and do not count as
-    repeats; rows that share a key count as one document.
+    The first place is the one with the smallest key, then the earliest. So
+    every run of two or more lines that an earlier place has goes, and each
+    line of it stays somewhere. A null text stays null, a text with all lines
+    removed becomes empty. Documents with a null key are left as they are and
+    do not count as repeats; rows that share a key count as one document.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    parts = _chunked(rows.where("key is not null")).select("key", F.explode("chunks").alias("c")).select("key", "c.*")
-    parts = parts.where(F.col("n_lines") >= LEAST_LINES)
-    firsts = parts.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first")).where("n > 1")
+    keyed = rows.where("key is not null")
+    hashed = "xxhash64(lines[place], lines[place + 1]) as hash"
+    firsts = _chunks(keyed, "place", hashed).groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first")).where("n > 1")
     firsts = stored(firsts.select("hash", F.col("first.key").alias("first_key"), F.col("first.place").alias("first_place")), "repeated-hashes")
     # The same plan at every size: texts meet by a sorted join, which splits common chunks over tasks.
+    parts = _chunks(keyed, "place", hashed, "concat(lines[place], '\\n', lines[place + 1]) as chunk")
     repeated = stored(parts.join(firsts.hint("merge"), "hash"), "repeated-chunks")
     is_first = (F.col("key") == F.col("first_key")) & (F.col("place") == F.col("first_place"))
     originals = repeated.where(is_first).dropDuplicates(["hash"]).select("hash", F.col("chunk").alias("original"))
     originals = stored(originals, "original-chunks")
     same = repeated.where(~is_first).join(originals, "hash").where("chunk = original")
-    gone = stored(same.groupBy("key").agg(F.collect_set("place").alias("removed")), "removed-chunks")
-    left = _chunked(rows.join(gone.hint("merge"), "key", "left").withColumn("removed", F.coalesce("removed", F.expr("cast(array() as array<int>)"))))
-    kept = F.filter("chunks", lambda c: ~F.array_contains("removed", c["place"]))
-
-    def lines(chunks):
-        return F.aggregate(chunks, F.lit(0), lambda n, c: n + c["n_lines"])
-
+    # In a row of equal lines the second chunk begins within the first one, which stays.
+    within = (F.col("key") == F.col("first_key")) & (F.col("place") == F.col("first_place") + 1)
+    lines = F.when(within, F.array(F.col("place") + 1)).otherwise(F.array("place", F.col("place") + 1))
+    gone = stored(same.select("key", F.explode(lines).alias("line")).groupBy("key").agg(F.collect_set("line").alias("removed")), "removed-lines")
+    left = rows.join(gone.hint("merge"), "key", "left").withColumn("removed", F.coalesce("removed", F.expr("cast(array() as array<int>)")))
+    left = left.withColumn("lines", F.coalesce(F.split("text", "\n", -1), F.expr("cast(array() as array<string>)")))
+    kept = F.expr("transform(array_except(slice(sequence(0, size(lines)), 1, size(lines)), removed), i -> lines[i])")
     return left.withColumn("kept", kept).select(
-        F.col("key").alias(key),
-        F.when(F.col("text").isNotNull(), F.array_join(F.transform("kept", lambda c: c["chunk"]), "\n")).alias("text"),
-        lines("chunks").alias("n_lines"), (lines("chunks") - lines("kept")).alias("n_removed"), F.sort_array("removed").alias("removed_chunks"),
+        F.col("key").alias(key), F.when(F.col("text").isNotNull(), F.array_join("kept", "\n")).alias("text"),
+        F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_removed"), F.sort_array("removed").alias("removed_lines"),
     )
 
 

@@ -82,6 +82,17 @@ def test_repeated_lines_go_and_the_rest_stays_as_it_was(spark):
     assert left[:2] == ["other", "head"]
 
 
+def test_short_runs_of_lines_go_whatever_stands_around_them(spark):
+    runs = [[f"run {i} line {j}" for j in range(2 + i % 4)] for i in range(40)]
+    rows = [(1000 * copy + i, "\n".join([f"before {copy} {i}", *run, f"after {copy} {i}"])) for copy in (0, 1) for i, run in enumerate(runs)]
+    rows.append((5000, "same\nsame\nsame\nsame"))
+    found = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, run in enumerate(runs):
+        assert found[i].n_removed == 0
+        assert (found[1000 + i].text, found[1000 + i].n_removed) == (f"before 1 {i}\nafter 1 {i}", len(run))
+    assert found[5000].text == "same\nsame"
+
+
 def test_empty_tables(no_docs):
     for operator in (near_copies.near_copies, near_copies.drop_near_copies, repeated_bytes.drop_repeated_bytes, passages.repeated_passages, line_chunks.drop_repeated_chunks):
         assert operator(no_docs).isEmpty()
