@@ -3,14 +3,16 @@
 A page is read into a tree. Every paragraph passes points for its length and
 commas to its ancestors, full to the parent and less to those above, and a
 container's points are discounted by the share of its text that is links. The
-best container is kept with those siblings that belong to it. Menus, forms,
-comments and the like are never part of the tree.
+best container is kept with those siblings that belong to it. Menus and the
+like are never part of the tree. Forms and elements named like comments or
+sidebars are taken out of it, unless they are wrapped around the main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -35,25 +37,29 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that such an implied end does not reach beyond.
 SCOPES = {"html", "body", "table", "ul", "ol", "dl", "td", "th", "article", "section", "main", "div", "select", "template"}
-#: Elements, roles and parts of class names and ids that are never main text.
-ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "svg", "math", "template", "dialog", "menu", "object", "audio", "video", "canvas", "head"}
-ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "form", "menu", "menubar", "toolbar"}
+#: Elements and roles that are never main text, and parts of class names and ids that only wrappers of the main text may have.
+ASIDE = {"nav", "header", "footer", "aside", "button", "select", "svg", "math", "template", "dialog", "menu", "object", "audio", "video", "canvas", "head"}
+ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "toolbar"}
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "discussion", "disqus", "footer", "form", "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "notices", "notification", "overlay", "pager", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies",
     "respond", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+COMMENT_NAMES = {"comment", "comments", "reply", "replies"}
 #: Elements that stand for the main text by their meaning.
 MAIN = {"article", "main"}
+#: An element with such a name is a wrapper if it holds at least this share of the text in articles, or else in main, or else on the page.
+WRAPPED = 0.75
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
     tag: str
     parent: Node | None
     aside: bool
     in_main: bool
+    named: bool = False
     points: float = 0.0
     length: int = 0
     linked: int = 0
@@ -65,15 +71,29 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
         return not (tag == "header" and in_main)
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
+    for m in _ATTRIBUTE.finditer(attributes):
+        name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
+        if name == "role" and value.lower() in ASIDE_ROLES or name == "hidden" or name == "aria-hidden" and value.lower() == "true":
+            return True
+        if name == "style" and "display:none" in value.lower().replace(" ", ""):
+            return True
+    return False
+
+
+def _is_named_aside(tag: str, attributes: str, in_main: bool) -> bool:
+    """Whether an element is a form or has a name that speaks against main text."""
+    if tag == "form":
+        return True
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    names = COMMENT_NAMES if tag == "article" else ASIDE_NAMES - ({"header", "form"} if in_main else set())
     for m in _ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if name in ("class", "id"):
             parts = {p.lower() for p in _PART.findall(value)}
-            if parts & ASIDE_NAMES - ({"header", "form"} if in_main else set()) or {"side", "bar"} <= parts:
+            if parts & names or tag != "article" and {"side", "bar"} <= parts:
                 return True
-        elif name == "role" and value.lower() in ASIDE_ROLES or name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
-        elif name == "style" and "display:none" in value.lower().replace(" ", ""):
+        elif name == "role" and value.lower() == "form":
             return True
     return False
 
@@ -153,7 +173,7 @@ def _blocks(page: str) -> tuple[Node, list[tuple[Node, str]]]:
                 close(ENDS[tag], SCOPES - ENDS[tag])
             end_block()
         in_main = at.in_main or tag in MAIN
-        node = Node(tag, at, at.aside or _is_aside(tag, m[3], at.in_main), in_main)
+        node = Node(tag, at, at.aside or _is_aside(tag, m[3], at.in_main), in_main, _is_named_aside(tag, m[3], at.in_main))
         if not node.aside:
             at.children.append(node)
         if not m[3].endswith("/") or tag not in INLINE:
@@ -163,9 +183,36 @@ def _blocks(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     return root, blocks
 
 
+def _above(node: Node | None) -> Iterator[Node]:
+    """The node and all that it lies in."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def _without_named(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
+    """The blocks outside elements with aside names that are no wrappers; those elements leave the tree."""
+    named = {id(n): n for holder, _ in blocks for n in _above(holder) if n.named}
+    if not named:
+        return blocks
+    ranks = [max(("article" in tags) * 2, "main" in tags) for tags in ({n.tag for n in _above(h) if not (n.named and n.tag == "article")} for h, _ in blocks)]
+    held, total = dict.fromkeys(named, 0), 0
+    for (holder, text), rank in zip(blocks, ranks, strict=True):
+        if rank == max(ranks):
+            total += len(text)
+            for n in _above(holder):
+                if n.named:
+                    held[id(n)] += len(text)
+    gone = {i for i, n in named.items() if held[i] < WRAPPED * total}
+    for i in gone:
+        named[i].parent.children.remove(named[i])
+    return [(holder, text) for holder, text in blocks if not any(id(n) in gone for n in _above(holder))]
+
+
 def main_text(page: str | None) -> str:
     """The page's main text: its blocks in page order, joined by one space. Empty for a null or empty page."""
     root, blocks = _blocks(page or "")
+    blocks = _without_named(blocks)
     for holder, text in blocks:
         if holder.tag in HEADINGS:
             continue
@@ -185,7 +232,7 @@ def main_text(page: str | None) -> str:
         return ""
 
     def value(node: Node) -> float:
-        return node.points * (1 - node.linked / max(node.length, 1))
+        return node.points * (1 - node.linked / max(node.length, 1)) * (0.5 if node.named else 1)
 
     best = max(nodes, key=value)
     above = best

@@ -103,6 +103,15 @@ def test_page_text_keeps_the_article_alone():
     assert [html.main_text(p) for p in (None, "", "<p>", "<<<", "<!-- x", "</div></div>")][:2] == ["", ""]
 
 
+def test_wrappers_with_aside_names_keep_the_main_text():
+    words = "Long sentences, with commas, make an article what it is, and there are many of them here."
+    comments = f'<div id="comments"><article class="comment"><p>{words} No.</p></article></div>'
+    for start, end in (('<div class="page has-sidebar">', "</div>"), ('<div id="no-comments">', "</div>"), ("<form action=/>", "</form>")):
+        for tag in ("article", "main", "div"):
+            page = f"<body>{start}<{tag}><p>{words}</p><p>{words}</p><p>{words}</p><p>{words}</p></{tag}>{end}{comments if tag == 'article' else ''}</body>"
+            assert html.main_text(page) == " ".join([words] * 4)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = random.Random(8)
     vectors = {i: [rng.uniform(-1, 1) for _ in range(6)] for i in range(300)} | {300: [0.0] * 6, 301: [0.0] * 6}
