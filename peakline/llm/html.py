@@ -235,17 +235,19 @@ def main_text(page: str | None) -> str:
         return node.points * (1 - node.linked / max(node.length, 1)) * (0.5 if node.named else 1)
 
     best = max(nodes, key=value)
-    above = best
-    while above and above.tag not in MAIN:
-        above = above.parent
+    above = next((n for n in _above(best) if n.tag in MAIN), None)
+    if above and above.tag == "article":
+        # Several articles in one main element are all main text; articles within an article are part of it.
+        outer = next((n for n in _above(above) if n.tag == "main"), above)
+        above = outer if any(n.tag == "article" and above not in _above(n) and outer in _above(n) for n in nodes if n.length) else above
     best = above or best
     kept = {id(best)}
-    if not above and best.parent:
-        for node in best.parent.children:
-            links = node.linked / max(node.length, 1)
-            alone = node.tag in HEADINGS or node.tag == "p" and links < 0.25
-            if alone or value(node) >= 0.2 * value(best) and links < 0.5:
-                kept.add(id(node))
+    if not above:
+        # Sections of one text often lie in containers of their own, so go up until there are others beside this one.
+        while best.parent and sum(n.length > 0 and n.tag not in HEADINGS for n in best.parent.children) == 1 and not best.parent.named:
+            best = best.parent
+        kept.add(id(best))
+        kept |= {id(n) for n in (best.parent.children if best.parent else []) if n.linked < 0.5 * n.length}
 
     def inside(node: Node | None) -> bool:
         while node:

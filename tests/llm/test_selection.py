@@ -112,6 +112,16 @@ def test_wrappers_with_aside_names_keep_the_main_text():
             assert html.main_text(page) == " ".join([words] * 4)
 
 
+def test_all_sections_and_articles_are_main_text():
+    words = "Long sentences, with commas, make an article what it is, and there are many of them here."
+    long, short, links = f"<p>{words}</p>" * 9, "<p>A short end.</p>", "<div><p><a href='/more'>More of this</a></p></div>"
+    text = " ".join([words] * 9 + ["A short end."])
+    assert html.main_text(f"<body><nav>Home</nav><div><div>{long}</div><div>{short}</div>{links}</div></body>") == text
+    assert html.main_text(f"<body><div><section><h2>A</h2><div>{long}</div></section><section><div>{short}</div></section></div></body>") == "A " + text
+    comment = f'<article class="comment">{short}</article>'
+    assert html.main_text(f"<main><article>{long}</article><article>{short}</article>{comment}</main><p>{words}</p>") == text
+
+
 def test_top_k_matches_brute_force(spark):
     rng = random.Random(8)
     vectors = {i: [rng.uniform(-1, 1) for _ in range(6)] for i in range(300)} | {300: [0.0] * 6, 301: [0.0] * 6}
