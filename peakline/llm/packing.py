@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from peakline.llm.batches import chunks, texts
 OPEN = 1024
 #: Least bytes of text in a task, so that its last sequences hardly count.
 TASK_BYTES = 8 << 20
-#: Bytes of words and tokens that a task remembers.
-KNOWN_BYTES = 32 << 20
+#: Bytes of words and tokens that a worker remembers, and words tokenized at a time.
+KNOWN_BYTES, BATCH = 48 << 20, 4096
 
 
 class OpenSequences:
@@ -70,8 +70,9 @@ class OpenSequences:
 class WordTokens:
     """Token ids of many texts at once, with each distinct word tokenized once.
 
-    For tokenizers that drop white space and read A-Z as a-z: there a text's
-    tokens are those of its words, one after the other. ``end`` follows each text.
+    For tokenizers that drop white space and never join a letter with a full stop
+    or comma after it: there a text's tokens are those of its words, one after the
+    other. ``end`` follows each text.
     """
 
     def __init__(self, definition: str, end: int):
@@ -88,17 +89,19 @@ class WordTokens:
             self._forget()
         places = pc.index_in(words, self.words)
         new = words.filter(places.is_null())
-        found = self.tokenizer.encode_batch(new.to_pylist(), add_special_tokens=False)
         places = np.array(places.fill_null(-1), np.int64)
         places[places < 0] = np.arange(len(new)) + len(self.words)
+        found = [np.zeros(0, "<u4")]
+        for at in range(0, len(new), BATCH):
+            found += [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(new[at : at + BATCH].to_pylist(), add_special_tokens=False)]
         self.words = pa.concat_arrays([self.words, new])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(e.ids for e in found), "<u4")])
-        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(e) for e in found], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, *found])
+        self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(ids) for ids in found[1:]], dtype=np.int64)])
         return places
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text starts (one more entry for the end)."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(column.fill_null("")))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(column.fill_null(""), r"([a-zA-Z])([.,;:!?])", r"\1 \2"))
         coded = split.flatten().dictionary_encode()
         stops = np.cumsum(np.asarray(split.value_lengths()).astype(np.int64))
         words = np.insert(self._places(coded.dictionary)[np.asarray(coded.indices)], stops, 0)
@@ -108,6 +111,13 @@ class WordTokens:
         return ids, at[np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(definition: str, end: int) -> WordTokens:
+    """Kept by a Python worker for its next tasks, as they meet the same words."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+    return WordTokens(definition, end)
+
+
 def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per piece of a document: key, piece, start, length, ids, sequence_id, offset.
 
@@ -123,7 +133,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1, key:
     rows = texts(docs, key, text)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, sequences = WordTokens(definition.value, end), OpenSequences(length)
+        tokens, sequences = word_tokens(definition.value, end), OpenSequences(length)
         task = TaskContext.get().partitionId() << 33
         for c in chunks(batches):
             ids, at = tokens(c.column("text"))
