@@ -10,12 +10,13 @@ yearly scoring uses the years 2000 to 2019.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakline.operators import allocation as al
+from peakline.operators import holdings as ho
 from peakline.operators import portfolio as pf
 from peakline.operators import quotes as qt
 from peakline.operators import series as se
@@ -31,6 +32,8 @@ from peakline.sources.tables import (
 
 BACKTEST_BEGIN = date(2007, 1, 1)
 BACKTEST_END = date(2009, 1, 1)
+# When the backtest's range was over and its results could first be reported.
+BACKTEST_KNOWN_AT = datetime(2010, 1, 1, tzinfo=timezone.utc)
 HISTORY_BEGIN = date(1990, 1, 1)
 HISTORY_END = date(2024, 12, 31)
 YEARS_BEGIN = 2000
@@ -284,6 +287,22 @@ def backtest_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.backtest(_monthly(spark, data_dir, HISTORY_BEGIN), read_holdings(spark, data_dir), HISTORY_BEGIN, HISTORY_END)
 
 
+def backtest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest of 2008 and 2009 as known at the start of 2010 and as known now, for every portfolio."""
+    states = qt.first_prices_then_and_now(read_quotes(spark, data_dir), BACKTEST_KNOWN_AT, every_day_of=BACKTEST_BEGIN)
+    return ho.backtest_restatements(states, read_holdings(spark, data_dir), BACKTEST_BEGIN, BACKTEST_END)
+
+
+def held_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the monthly returns of every two assets that a portfolio holds together."""
+    return ho.held_pair_correlations(_monthly(spark, data_dir), read_holdings(spark, data_dir))
+
+
+def portfolio_value_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's own value and drawdown by month, next to its assets' mean drawdown."""
+    return ho.portfolio_value_drawdown(_monthly(spark, data_dir), read_holdings(spark, data_dir))
+
+
 def compound_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's capital compounded by its yearly returns."""
     return pf.compound_capital(portfolio_years(spark, data_dir), pf.total_capital(read_holdings(spark, data_dir)))
@@ -416,6 +435,12 @@ def grid_search_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.grid_search_allocations(_yearly(spark, data_dir), al.weight_grid(spark))
 
 
+def walk_forward_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year from 2002 to 2019: the best split by the years since 2000, and its return in the year itself."""
+    quotes = qt.filter_years(read_quotes(spark, data_dir), YEARS_BEGIN, YEARS_END)
+    return al.walk_forward_allocation(qt.first_prices(quotes, "year"), YEARS_BEGIN, YEARS_BEGIN + 2, YEARS_END)
+
+
 def allocation_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many grid splits fall in each penalty band, with each band's best score."""
     return al.allocation_band_counts(_yearly(spark, data_dir), al.weight_grid(spark))

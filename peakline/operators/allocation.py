@@ -73,15 +73,22 @@ def totals_row(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Fields ``sum_k`` and ``max_k`` for each class ``k``; null for an absent
     class.
     """
+    grouped = totals.groupBy(*keys) if keys else totals.groupBy()
+    return grouped.agg(_totals_struct())
+
+
+def _totals_struct(among: Column | None = None) -> Column:
+    """The ``totals`` aggregate over class totals, or over those rows where ``among`` holds."""
     fields = []
     for k in CLASSES:
         is_k = F.col("asset_class") == F.lit(k)
+        if among is not None:
+            is_k = is_k & among
         fields += [
             F.sum(F.when(is_k, F.col("sum_return_pct"))).alias(f"sum_{k}"),
             F.max(F.when(is_k, F.col("max_drawdown_pct"))).alias(f"max_{k}"),
         ]
-    grouped = totals.groupBy(*keys) if keys else totals.groupBy()
-    return grouped.agg(F.struct(*fields).alias("totals"))
+    return F.struct(*fields).alias("totals")
 
 
 # --------------------------------------------------------------------------- candidates
@@ -223,14 +230,14 @@ def neighbour_allocations(candidates: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- grid
 
 
-def weight_grid(spark, total: int = 10_000, step: int = 100) -> DataFrame:
-    """Every split of ``total`` into non-negative multiples of ``step`` (5,151 for the defaults)."""
+def with_splits(rows: DataFrame, total: int = 10_000, step: int = 100) -> DataFrame:
+    """Each row with every split of ``total`` into non-negative multiples of ``step`` (5,151 for the defaults)."""
     n = total // step
     return (
-        spark.range(0, n + 1)
-        .select(F.col("id").cast("int").alias("s"))
-        .select("s", F.explode(F.sequence(F.lit(0), F.lit(n) - F.col("s"))).alias("b"))
+        rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("s"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(n) - F.col("s"))).alias("b"))
         .select(
+            *rows.columns,
             (F.col("s") * step).cast("double").alias("w_stock"),
             (F.col("b") * step).cast("double").alias("w_bond"),
             ((F.lit(n) - F.col("s") - F.col("b")) * step).cast("double").alias("w_other"),
@@ -238,6 +245,11 @@ def weight_grid(spark, total: int = 10_000, step: int = 100) -> DataFrame:
     )
 
 
+def weight_grid(spark, total: int = 10_000, step: int = 100) -> DataFrame:
+    """Every split of ``total`` into non-negative multiples of ``step``."""
+    return with_splits(spark.range(1), total, step).drop("id")
+
+
 def score_grid(yearly: DataFrame, grid: DataFrame) -> DataFrame:
     totals = totals_row(class_totals(yearly)).scalar()
     return score_allocations(_with_measures(grid, totals))
@@ -245,15 +257,50 @@ def score_grid(yearly: DataFrame, grid: DataFrame) -> DataFrame:
 
 def grid_search_allocations(yearly: DataFrame, grid: DataFrame) -> DataFrame:
     """The best split of the grid; ties go to smaller stock, then smaller bond weight."""
-    scored = score_grid(yearly, grid)
     cols = [*WEIGHTS, "total_return_pct", "dd_stock", "dd_bond", "dd_other", "score"]
-    pick = F.max(F.struct(rank_key(F.col("score")).alias("k"), (-F.col("w_stock")).alias("a"),
-                          (-F.col("w_bond")).alias("b"), *[F.col(c) for c in cols])).alias("best")
-    return scored.where(F.col("score").isNotNull()).groupBy().agg(pick, F.count(F.lit(1)).alias("n_splits")).select(
+    scored = score_grid(yearly, grid).where(F.col("score").isNotNull())
+    return scored.groupBy().agg(_best_split(cols), F.count(F.lit(1)).alias("n_splits")).select(
         *[F.col(f"best.{c}").alias(c) for c in cols], "n_splits"
     )
 
 
+def _best_split(cols: Sequence[str]) -> Column:
+    """The columns of the best-scoring split, as ``best``; ties go to smaller stock, then smaller bond weight."""
+    return F.max(F.struct(rank_key(F.col("score")).alias("k"), (-F.col("w_stock")).alias("a"),
+                          (-F.col("w_bond")).alias("b"), *[F.col(c) for c in cols])).alias("best")
+
+
+def walk_forward_allocation(daily: DataFrame, begin_year: int, first_year: int, last_year: int) -> DataFrame:
+    """For each year, the best split of the grid by the years before, and what it returns in that year.
+
+    The split of a year is the one ``grid_search_allocations`` chooses when the yearly
+    series runs from ``begin_year`` to the year before, so later prices cannot
+    change it. ``next_return_pct`` is its weighted return in the year itself, and
+    ``start_return_pct`` that of the usual start, half stocks and half bonds.
+    One pass over the series gives the class totals of all years.
+    """
+    spark = daily.sparkSession
+    begin = spark.range(1).select(F.lit(begin_year).alias("begin_year"))
+    later = F.sequence(F.greatest("of_year", F.lit(first_year)), F.lit(last_year))
+    by_year = class_totals_by_year(daily, begin).withColumnRenamed("year", "of_year").where(F.col("of_year") <= last_year)
+    seen = by_year.select("*", F.explode(later).alias("year"))
+    own = [F.sum(F.when((F.col("asset_class") == k) & (F.col("of_year") == F.col("year")), F.col("sum_return_pct"))).alias(k) for k in CLASSES]
+    known = seen.groupBy("year").agg(_totals_struct(F.col("of_year") < F.col("year")), F.struct(*own).alias("own"))
+    # A row for each year, also without prices, with the splits put beside it.
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    grid = with_splits(years.join(known, "year", "left"))
+    scored = score_allocations(_with_measures(grid, F.col("totals"))).where(F.col("score").isNotNull())
+
+    def in_own_year(weights: dict[str, Column]) -> Column:
+        stock, bond, other = (weights[k] / 10_000.0 * F.coalesce(F.col(f"own.{k}"), F.lit(0.0)) for k in CLASSES)
+        return stock + bond + other
+
+    start = {"stock": F.lit(5000.0), "bond": F.lit(5000.0), "other": F.lit(0.0)}
+    scored = scored.withColumns({"next_return_pct": in_own_year({k: F.col(f"w_{k}") for k in CLASSES}), "start_return_pct": in_own_year(start)})
+    cols = [*WEIGHTS, "score", "next_return_pct", "start_return_pct"]
+    return scored.groupBy("year").agg(_best_split(cols)).select("year", *[F.col(f"best.{c}").alias(c) for c in cols])
+
+
 def allocation_band_counts(yearly: DataFrame, grid: DataFrame) -> DataFrame:
     """Splits per penalty band with the best score in each; all three bands appear."""
     scored = score_grid(yearly, grid).withColumn(
@@ -274,32 +321,30 @@ def allocation_band_counts(yearly: DataFrame, grid: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- searches
 
 
-def range_class_totals(daily: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per-class totals of the yearly series for each (begin_year, end_year) range.
+def class_totals_by_year(daily: DataFrame, begin_years: DataFrame) -> DataFrame:
+    """Class totals of each single year of the yearly series that start in each begin year.
 
-    Yearly sample points do not depend on the range (a range keeps whole
-    calendar years), so they are computed once; each point is then copied
-    into every range that covers its year and the measures are recomputed per
-    (range, asset), since a range restarts peaks and returns. The range table
-    has one row per distinct search window and year of data, and is broadcast.
+    ``begin_years`` has one column, ``begin_year``. A series restarts peaks and returns
+    with its first year, but later years never change earlier ones. So each begin year
+    needs one copy of the yearly points, and the totals up to any end year are
+    running ones over this result: at most three rows for each pair of years.
     """
     from peakline.operators.series import measure, yearly_points
 
-    points = yearly_points(daily).withColumn("year", F.year("date"))
-    # Years outside the data hold no points, so each range is clipped to the
-    # data's span (two scalars computed once); the broadcast table then has at
-    # most (distinct ranges) x (years of data) rows.
-    span = daily.agg(F.year(F.min("date")).alias("lo"), F.year(F.max("date")).alias("hi"))
-    lo = F.greatest(F.col("begin_year"), span.select("lo").scalar())
-    hi = F.least(F.col("end_year"), span.select("hi").scalar())
-    windows = (
-        ranges.select("begin_year", "end_year").distinct()
-        .where(lo <= hi)
-        .select("begin_year", "end_year", F.explode(F.sequence(lo, hi)).alias("year"))
-    )
-    expanded = points.join(F.broadcast(windows), "year").drop("year")
-    yearly = measure(expanded, keys=("begin_year", "end_year", "asset"), ytd=False)
-    return totals_row(class_totals(yearly, keys=("begin_year", "end_year")), keys=("begin_year", "end_year"))
+    # Calendar years bound the list of begin years, however many searches there are.
+    starts = begin_years.select(F.greatest("begin_year", F.lit(1)).alias("b")).where("b <= 9999")
+    starts = starts.agg(F.collect_set("b").alias("starts")).scalar()
+    copies = yearly_points(daily).select("*", F.explode(starts).alias("begin_year")).where(F.col("begin_year") <= F.year("date"))
+    yearly = measure(copies, keys=("asset", "begin_year"), ytd=False).withColumn("year", F.year("date"))
+    return class_totals(yearly, keys=("begin_year", "year"))
+
+
+def range_class_totals(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per-class totals of the yearly series for each (begin_year, end_year) range."""
+    keys = ("begin_year", "end_year")
+    wanted = ranges.select(*keys, F.greatest("begin_year", F.lit(1)).alias("start")).distinct()
+    by_year = class_totals_by_year(daily, ranges.select("begin_year")).withColumnRenamed("begin_year", "start")
+    return totals_row(wanted.join(by_year, "start").where(F.col("year") <= F.col("end_year")), keys=keys)
 
 
 def _scored_state(ws: Column, wb: Column, wo: Column, totals: Column, other_in_penalty: bool) -> Column:

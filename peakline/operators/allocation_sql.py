@@ -168,3 +168,35 @@ SELECT b.band, count(s.band) AS n_splits, max(s.score) AS best_score
 FROM (VALUES ('linear'), ('double'), ('excluded')) b(band) LEFT JOIN banded s USING (band)
 GROUP BY b.band"""
 )
+
+# The yearly series of 2000 to year - 1 equals the rows of that time in the series of 2000 to 2019.
+WALK_FORWARD_ALLOCATION = (
+    "WITH "
+    + YEARLY_SERIES_CTE
+    + ","
+    + GRID_CTE
+    + """,
+years AS (SELECT CAST(y AS INTEGER) AS year FROM range(2002, 2020) t(y)),
+cells AS (
+  SELECT t.year, g.w_stock, g.w_bond, g.w_other, c.asset_class,
+         CASE c.asset_class WHEN 'stock' THEN w_stock WHEN 'bond' THEN w_bond ELSE w_other END / 10000.0 AS share
+  FROM years t, grid g, (VALUES ('stock'), ('bond'), ('other')) c(asset_class)
+), past AS (
+  SELECT t.year, y.asset_class, sum(y.return_pct) AS ret, max(y.worst_drawdown_pct) AS dd
+  FROM years t JOIN yearly y ON year(y.date) < t.year GROUP BY 1, 2
+), own AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, asset_class, sum(return_pct) AS ret FROM yearly GROUP BY 1, 2
+), measured AS (
+  SELECT c.year, w_stock, w_bond, w_other,
+         sum(share * coalesce(p.ret, 0)) AS total_return_pct, sum(share * coalesce(p.dd, 0)) AS dd_stock,
+         0.0 AS dd_bond, 0.0 AS dd_other, sum(share * coalesce(o.ret, 0)) AS next_return_pct
+  FROM cells c LEFT JOIN past p USING (year, asset_class) LEFT JOIN own o USING (year, asset_class)
+  GROUP BY 1, 2, 3, 4
+),"""
+    + _score(True)
+    + """
+SELECT s.year, w_stock, w_bond, w_other, score, next_return_pct,
+       (SELECT coalesce(sum(o.ret) * 0.5, 0.0) FROM own o WHERE o.year = s.year AND asset_class <> 'other') AS start_return_pct
+FROM scored s
+QUALIFY row_number() OVER (PARTITION BY s.year ORDER BY round(score, 9) DESC, w_stock, w_bond) = 1"""
+)

@@ -11,9 +11,9 @@ network.
 from __future__ import annotations
 
 import functools
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakline.functions.prices import classify_label, clean_price, is_finite, zero_if_undefined
@@ -88,16 +88,38 @@ def first_prices(quotes: DataFrame, unit: str = "month", every_day_of: date | No
     before its shuffle, so no daily rows are moved. In the month of
     ``every_day_of`` all days are kept.
     """
+    chosen = F.max(F.expr(_EARLIEST_DAY)).alias("q")
+    return daily_candidates(quotes).groupBy("asset", _period(unit, every_day_of)).agg(chosen).select("asset", *_chosen_day())
+
+
+# Ordered so that the greatest is the daily price of the earliest day.
+_EARLIEST_DAY = "struct(-unix_date(date) AS day, quoted_at, received_at, price, price_valid, asset_class)"
+
+
+def _period(unit: str, every_day_of: date | None) -> Column:
     period = F.trunc("date", unit)
     if every_day_of is not None:
         period = F.when(F.trunc("date", "month") == F.lit(every_day_of.replace(day=1)), F.col("date")).otherwise(period)
-    earliest = (-F.unix_date("date")).alias("day")
-    chosen = F.max(F.struct(earliest, "quoted_at", "received_at", "price", "price_valid", "asset_class")).alias("q")
-    return daily_candidates(quotes).groupBy("asset", period.alias("period")).agg(chosen).select(
-        "asset",
-        F.date_from_unix_date(-F.col("q.day")).alias("date"),
-        *[F.col(f"q.{c}").alias(c) for c in ("asset_class", "price", "price_valid", "quoted_at")],
+    return period.alias("period")
+
+
+def _chosen_day() -> list[Column]:
+    rest = [F.col(f"q.{c}").alias(c) for c in ("asset_class", "price", "price_valid", "quoted_at")]
+    return [F.date_from_unix_date(-F.col("q.day")).alias("date"), *rest]
+
+
+def first_prices_then_and_now(quotes: DataFrame, known_at: datetime, every_day_of: date | None = None) -> DataFrame:
+    """``first_prices`` by month in two states of the data, told apart by the column ``state``.
+
+    State ``first`` has only quotes received before ``known_at``, state ``now`` all of
+    them. Both come from one aggregate over the quotes.
+    """
+    seen = F.when(F.col("received_at") < F.lit(known_at), F.expr(_EARLIEST_DAY))
+    both = daily_candidates(quotes).groupBy("asset", _period("month", every_day_of)).agg(
+        F.max(seen).alias("first"), F.max(F.expr(_EARLIEST_DAY)).alias("now")
     )
+    states = both.selectExpr("asset", "stack(2, 'first', first, 'now', now) AS (state, q)")
+    return states.where("q IS NOT NULL").select("asset", "state", *_chosen_day())
 
 
 def current_quotes(quotes: DataFrame) -> DataFrame:

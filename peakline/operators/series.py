@@ -263,6 +263,7 @@ def monthly_series(
     rank_by: str = "drop",
     on_bad: str = "zero",
     with_class: bool = False,
+    keys: Sequence[str] = ASSET,
 ) -> DataFrame:
     """Daily prices to monthly points with peak, returns, drawdown and worst episode.
 
@@ -271,13 +272,15 @@ def monthly_series(
     the month-number rule; ``drop_bad=True`` (or ``on_bad="drop"``) removes
     invalid prices before sampling instead of reading them as a total loss,
     and ``on_bad="error"`` fails on the first invalid price. ``with_class``
-    adds ``asset_class``, the stock / bond / other class of the row's label.
+    adds ``asset_class``, the stock / bond / other class of the row's label. With more
+    ``keys`` than the asset, each of their values has a series of its own.
     """
+    more = [k for k in keys if k != "asset"]
     extra = [classify_label(F.col("asset_class")).alias("asset_class")] if with_class else []
-    rows = on_bad_prices(daily.select("asset", "date", "price", "price_valid", *extra), "drop" if drop_bad else on_bad)
-    sampled = sample_monthly_calendar(rows) if calendar else sample_monthly(rows, begin)
-    measured = measure(sampled.drop("price_valid"), rank_by=rank_by)
-    return measured.select(*SERIES_COLUMNS, *(["asset_class"] if with_class else []))
+    rows = on_bad_prices(daily.select(*keys, "date", "price", "price_valid", *extra), "drop" if drop_bad else on_bad)
+    sampled = sample_monthly_calendar(rows, keys) if calendar else sample_monthly(rows, begin, keys)
+    measured = measure(sampled.drop("price_valid"), keys, rank_by)
+    return measured.select(*more, *SERIES_COLUMNS, *(["asset_class"] if with_class else []))
 
 
 YEARLY_COLUMNS = [

@@ -8,6 +8,7 @@ repeatable random draws (neighbours, searches) and file-writing exports.
 from __future__ import annotations
 
 from peakline.operators import allocation_sql as al
+from peakline.operators import holdings_sql as ho
 from peakline.operators import portfolio_sql as pf
 from peakline.operators import quotes_sql as qt
 from peakline.operators import series_sql as se
@@ -56,6 +57,9 @@ def all_sql() -> dict[str, str]:
         "backtest_by_class": pf.BACKTEST_BY_CLASS,
         "backtest_date_bounds": pf.BACKTEST_DATE_BOUNDS,
         "backtest_full_history": pf.BACKTEST_FULL_HISTORY,
+        "backtest_restatements": ho.BACKTEST_RESTATEMENTS,
+        "held_pair_correlations": ho.HELD_PAIR_CORRELATIONS,
+        "portfolio_value_drawdown": ho.PORTFOLIO_VALUE_DRAWDOWN,
         "compound_capital": pf.COMPOUND_CAPITAL,
         "holdings_issues": pl.HOLDINGS_ISSUES,
         "scan_lines": pl.SCAN_LINES,
@@ -81,5 +85,6 @@ def all_sql() -> dict[str, str]:
         "long_only_candidates": al.LONG_ONLY_CANDIDATES,
         "shift_allocations": al.SHIFT_ALLOCATIONS,
         "grid_search_allocations": al.GRID_SEARCH_ALLOCATIONS,
+        "walk_forward_allocation": al.WALK_FORWARD_ALLOCATION,
         "allocation_band_counts": al.ALLOCATION_BAND_COUNTS,
     }

@@ -25,6 +25,7 @@ from peakline.plans.storage import checkpoint_root, persist
 from peakline.sources import export
 from peakline.sources import price_files as pfiles
 from peakline.sources.tables import PRICE_FILES, PRICE_LINES
+from peakline.sources.text_files import read_price_lines
 from peakline.streaming.jobs import current_table, read_current_quotes
 
 
@@ -146,12 +147,9 @@ def run_current_quotes(quotes: DataFrame, table_path: str) -> DataFrame:
     return read_current_quotes(quotes.sparkSession, table_path)
 
 
-def _file_prices(
-    spark: SparkSession, price_files_path: str, price_lines_path: str, quarantine_path: str, mode: str
-) -> DataFrame:
-    files = spark.read.schema(PRICE_FILES).parquet(price_files_path)
-    lines = spark.read.schema(PRICE_LINES).parquet(price_lines_path)
-    classified = persist(pfiles.classified_lines(files, lines), checkpoint_root(spark), "file-lines")
+def _file_prices(files: DataFrame, lines: DataFrame, quarantine_path: str, mode: str) -> DataFrame:
+    """One price per asset and date from raw lines; lines that cannot be loaded go to ``quarantine_path``."""
+    classified = persist(pfiles.classified_lines(files, lines), checkpoint_root(files.sparkSession), "file-lines")
     classified.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason").write.mode(
         mode
     ).parquet(quarantine_path)
@@ -163,18 +161,42 @@ def run_file_monthly_series(
     mode: str = "errorifexists",
 ) -> DataFrame:
     """Price files straight to the monthly series, partitioned by asset; rejected lines quarantined."""
-    prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path, mode)
-    series = se.monthly_series(prices)
+    files = spark.read.schema(PRICE_FILES).parquet(price_files_path)
+    lines = spark.read.schema(PRICE_LINES).parquet(price_lines_path)
+    return _write_file_series(files, lines, series_path, quarantine_path, mode)
+
+
+def _write_file_series(
+    files: DataFrame, lines: DataFrame, series_path: str, quarantine_path: str, mode: str
+) -> DataFrame:
+    series = se.monthly_series(_file_prices(files, lines, quarantine_path, mode))
     series.repartition("asset").sortWithinPartitions("asset", "date").write.mode(mode).partitionBy("asset").parquet(series_path)
     return read_as(series, series_path)
 
 
+def run_text_files_monthly_series(
+    price_files: DataFrame, folder: str, series_path: str, quarantine_path: str,
+    path_glob: str | None = None, path_as: str = "uri", mode: str = "errorifexists",
+) -> DataFrame:
+    """A folder of raw price files straight to the monthly series of every asset in them.
+
+    ``price_files`` is the manifest; its paths are matched with the files' locations as
+    ``read_price_lines`` gives them for ``path_as``. Files may be larger than one task can
+    hold. The series is written partitioned by asset, and lines that cannot be loaded,
+    those of unlisted files among them, with their file, number and reason.
+    """
+    lines = read_price_lines(price_files.sparkSession, folder, path_glob=path_glob, path_as=path_as)
+    return _write_file_series(price_files, lines, series_path, quarantine_path, mode)
+
+
 def run_file_yearly_series(
     spark: SparkSession, price_files_path: str, price_lines_path: str, series_path: str, quarantine_path: str,
     begin_year: int, end_year: int, mode: str = "errorifexists",
 ) -> DataFrame:
     """Price files straight to the yearly series (with classes); rejected lines quarantined."""
-    prices = _file_prices(spark, price_files_path, price_lines_path, quarantine_path, mode)
+    files = spark.read.schema(PRICE_FILES).parquet(price_files_path)
+    lines = spark.read.schema(PRICE_LINES).parquet(price_lines_path)
+    prices = _file_prices(files, lines, quarantine_path, mode)
     se.yearly_series(prices, begin_year, end_year).write.mode(mode).parquet(series_path)
     return spark.read.parquet(series_path)
 

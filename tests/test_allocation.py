@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +193,27 @@ def test_negative_share_has_no_drawdown(spark):
     measures = allocation_measures(F.lit(150.0), F.lit(0.0), F.lit(-50.0), totals)
     row = spark.range(1).select(*[v.alias(k) for k, v in measures.items()]).first()
     assert (row.total_return_pct, row.dd_stock, row.dd_bond, row.dd_other) == (10.0, 30.0, 0.0, 0.0)
+
+
+def test_later_prices_change_no_earlier_split(spark):
+    import random
+
+    rng = random.Random(4)
+    # Made-up yearly prices of three classes from 1998 to 2010; the second table differs from 2006 on.
+    rows = [(f"{k}{i}", dt.date(y, 1, 3), k, rng.uniform(90, 110), True) for k in ("stock", "bond", "gold") for i in range(3) for y in range(1998, 2011)]
+    changed = [(a, day, k, price * (1 if day.year < 2006 else rng.uniform(0.5, 2)), ok) for a, day, k, price, ok in rows]
+    schema = "asset string, date date, asset_class string, price double, price_valid boolean"
+    first, second = (
+        {r["year"]: r for r in al.walk_forward_allocation(spark.createDataFrame(table, schema), 2000, 2002, 2012).collect()}
+        for table in (rows, changed)
+    )
+    assert sorted(first) == list(range(2002, 2013))
+    for year, row in first.items():
+        assert row["w_stock"] + row["w_bond"] + row["w_other"] == 10_000 and min(row["w_stock"], row["w_bond"], row["w_other"]) >= 0
+        same = (row["w_stock"], row["w_bond"], row["score"]) == (second[year]["w_stock"], second[year]["w_bond"], second[year]["score"])
+        assert same or year > 2006
+    assert first[2006]["next_return_pct"] != second[2006]["next_return_pct"]
+    assert (first[2012]["next_return_pct"], first[2012]["start_return_pct"]) == (0, 0)
+    daily = spark.createDataFrame(rows, schema)
+    best = al.grid_search_allocations(se.yearly_series(daily, 2000, 2004), al.weight_grid(spark)).collect()[0]
+    assert (best["w_stock"], best["w_bond"]) == (first[2005]["w_stock"], first[2005]["w_bond"]) and abs(best["score"] - first[2005]["score"]) < 1e-9

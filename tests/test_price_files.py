@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import d, rows_by
 from peakline.plans.jobs import run_ingest
@@ -151,3 +152,45 @@ def test_text_files_become_numbered_lines(spark, scratch_dir):
     assert pf.drop_blank_lines(lines).count() == 5
     plain = {r["path"] for r in read_price_lines(spark, scratch_dir, path_glob="*.csv", path_as="path").collect()}
     assert plain == {f"{scratch_dir}/a.csv", f"{scratch_dir}/b.csv"}
+
+
+@pytest.mark.parametrize("final_newline", [True, False])
+def test_large_text_files_are_numbered_over_several_blocks(spark, scratch_dir, final_newline):
+    from peakline.sources.text_files import read_price_lines
+
+    # Made-up lines for the test; one file starts with a byte-order mark.
+    files = {"marked.csv": ["\ufeff1990-01-02,x"] + [f"line {i}{' ' * (i % 90)}" for i in range(3000)],
+             "plain.csv": ["" if i % 7 == 0 else f"é{i}\r" for i in range(2000)] + ["end"], "one.csv": ["\ufeff"]}
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n" * final_newline)
+    open(f"{scratch_dir}/empty.csv", "w").close()
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        got = read_price_lines(spark, scratch_dir).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = {(name, i + 1): line for name, lines in files.items() for i, line in enumerate(lines)}
+    if not final_newline:
+        del want["one.csv", 1]  # a file of nothing but a mark has no line
+    assert len(got) == len(want)
+    assert {(r["path"].rsplit("/", 1)[1], r["line_no"]): r["value"] for r in got} == want
+
+
+def test_folder_of_text_files_to_monthly_series(spark, scratch_dir):
+    from peakline.operators.series import monthly_series
+    from peakline.plans.jobs import run_text_files_monthly_series
+
+    files, lines = frames(spark)
+    for path in {r[0] for r in LINES}:
+        with open(f"{scratch_dir}/{path.rsplit('/', 1)[1]}", "w", newline="", encoding="utf-8") as f:
+            f.writelines(r[2] + "\n" for r in LINES if r[0] == path)
+    listed = files.withColumn("path", F.concat(F.lit(scratch_dir), F.regexp_replace("path", "^/p", "")))
+    out = f"{scratch_dir}-out"
+    series = run_text_files_monthly_series(listed, scratch_dir, f"{out}/series", f"{out}/rejected", path_glob="*.csv", path_as="path")
+    assert sorted(series.collect()) == sorted(monthly_series(pf.ingest_price_files(files, lines)).collect())
+    rejected = {(r["path"].rsplit("/", 1)[1], r["line_no"], r["reason"]) for r in spark.read.parquet(f"{out}/rejected").collect()}
+    assert rejected == {(r["path"].rsplit("/", 1)[1], r["line_no"], r["reason"]) for r in pf.rejected_lines(files, lines).collect()}
