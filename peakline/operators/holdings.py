@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakline.operators.joins import spread_hot_keys
-from peakline.operators.portfolio import clean_holdings, in_backtest_range, total_capital
+from peakline.operators.portfolio import capital_of_lots, in_backtest_range, stored_lots, with_capital
 from peakline.operators.series import monthly_series, sample_monthly
 
 STATES = ("first", "now")
@@ -39,7 +39,8 @@ def backtest_restatements(
         *[F.max(F.when(F.col("state") == s, F.col(c))).alias(f"{s}_{c}") for s in STATES for c in measures]
     )
     changed = F.when(~F.col("first_price").eqNullSafe(F.col("now_price")), 1)
-    held = spread_hot_keys(clean_holdings(holdings), rows, "asset", ["portfolio"])
+    lots = stored_lots(holdings)
+    held = spread_hot_keys(with_capital(lots), rows, "asset", ["portfolio"])
     months = held.groupBy("portfolio", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         *[F.sum(F.col(f"{s}_{c}") * F.col("capital")).alias(f"{s}_{c}") for s in STATES for c in measures[1:]],
         *[F.count(f"{s}_price").alias(f"{s}_rows") for s in STATES],
@@ -58,7 +59,7 @@ def backtest_restatements(
             F.nullif(F.count(year), F.lit(0)).alias(f"{state}_n_years"),
         ]
 
-    totals = total_capital(holdings).select("portfolio", "total_capital")
+    totals = capital_of_lots(lots).select("portfolio", "total_capital")
     out = months.join(totals, "portfolio").groupBy("portfolio").agg(
         *over_years("first"), *over_years("now"), F.sum("n_changed").alias("n_changed_prices")
     )
@@ -89,7 +90,7 @@ def monthly_returns(daily: DataFrame) -> DataFrame:
 
 def held_pairs(holdings: DataFrame) -> DataFrame:
     """Pairs of assets that some portfolio holds together, asset_a before asset_b, with the number of such portfolios."""
-    held = clean_holdings(holdings).select("portfolio", "asset")
+    held = with_capital(stored_lots(holdings)).select("portfolio", "asset")
     left, right = held.withColumnRenamed("asset", "asset_a"), held.withColumnRenamed("asset", "asset_b")
     pairs = spread_hot_keys(left, right, "portfolio", ["asset_a"], threshold=LARGE_PORTFOLIO)
     return pairs.where("asset_a < asset_b").groupBy("asset_a", "asset_b").agg(F.count(F.lit(1)).alias("n_portfolios"))
@@ -140,13 +141,14 @@ def portfolio_value_drawdown(daily: DataFrame, holdings: DataFrame) -> DataFrame
     series = series.withColumn("bought_at", bought_at).withColumn("worth", worth)
     series = series.withColumn("change", F.col("worth") - F.lag("worth", 1, 1.0).over(in_order))
 
-    held = spread_hot_keys(clean_holdings(holdings), series.select("asset", "date", "change", "drawdown_pct"), "asset", ["portfolio"])
+    lots = stored_lots(holdings)
+    held = spread_hot_keys(with_capital(lots), series.select("asset", "date", "change", "drawdown_pct"), "asset", ["portfolio"])
     months = held.groupBy("portfolio", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.sum(F.col("change") * F.col("capital")).alias("change"),
         F.sum(F.col("drawdown_pct") * F.col("capital")).alias("weighted_drawdown"),
     )
     run = Window.partitionBy("portfolio").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    months = months.join(total_capital(holdings).select("portfolio", "total_capital"), "portfolio")
+    months = months.join(capital_of_lots(lots).select("portfolio", "total_capital"), "portfolio")
     months = months.withColumn("value", F.col("total_capital") + F.sum("change").over(run))
     months = months.withColumn("peak", F.greatest(F.lit(0.0), F.max("value").over(run)))
     return months.select(

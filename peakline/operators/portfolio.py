@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakline.operators.joins import spread_hot_keys
+from peakline.plans.storage import checkpoint_root, persist
 
 WEIGHTED_COLUMNS = [
     "portfolio",
@@ -43,9 +44,24 @@ def holdings_lots(holdings: DataFrame) -> DataFrame:
     return holdings.distinct().groupBy("portfolio", "asset").agg(F.sum("capital").alias("capital"))
 
 
+def stored_lots(holdings: DataFrame) -> DataFrame:
+    """``holdings_lots``, written once to the session's checkpoint folder.
+
+    Weighting needs them several times: to find popular assets, to total the
+    portfolios and for the join itself. All of these read the stored lots, so the
+    holdings are scanned once.
+    """
+    return persist(holdings_lots(holdings), checkpoint_root(holdings.sparkSession), "holdings-lots")
+
+
+def with_capital(lots: DataFrame) -> DataFrame:
+    """Lots that have capital; zero and negative capital count as given."""
+    return lots.where(F.col("capital").isNotNull())
+
+
 def clean_holdings(holdings: DataFrame) -> DataFrame:
     """Held assets with capital; zero and negative capital count as given."""
-    return holdings_lots(holdings).where(F.col("capital").isNotNull())
+    return with_capital(holdings_lots(holdings))
 
 
 def total_capital(holdings: DataFrame) -> DataFrame:
@@ -54,10 +70,12 @@ def total_capital(holdings: DataFrame) -> DataFrame:
     Null when no row of the portfolio has capital; ``n_assets`` counts the
     distinct tickers among rows with capital.
     """
-    return holdings_lots(holdings).groupBy("portfolio").agg(
-        F.sum("capital").alias("total_capital"),
-        F.count("capital").alias("n_assets"),
-    )
+    return capital_of_lots(holdings_lots(holdings))
+
+
+def capital_of_lots(lots: DataFrame) -> DataFrame:
+    """``total_capital`` from the lots of the holdings."""
+    return lots.groupBy("portfolio").agg(F.sum("capital").alias("total_capital"), F.count("capital").alias("n_assets"))
 
 
 def weight_by_capital(series: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -67,9 +85,10 @@ def weight_by_capital(series: DataFrame, holdings: DataFrame) -> DataFrame:
     ``weighted_drawdown = drawdown_pct * capital``; ``total_capital`` is the
     portfolio's. Held tickers without prices give no rows.
     """
-    totals = total_capital(holdings).select("portfolio", "total_capital")
+    lots = stored_lots(holdings)
+    totals = capital_of_lots(lots).select("portfolio", "total_capital")
     # Totals join the holdings, so that the many weighted rows are not moved for them.
-    return _weighted_rows(series, clean_holdings(holdings).join(totals, "portfolio")).select(*WEIGHTED_COLUMNS)
+    return _weighted_rows(series, with_capital(lots).join(totals, "portfolio")).select(*WEIGHTED_COLUMNS)
 
 
 def _weighted_rows(series: DataFrame, held: DataFrame) -> DataFrame:
@@ -194,14 +213,15 @@ def backtest_years(daily: DataFrame, holdings: DataFrame, begin: date, end: date
     from peakline.operators.series import monthly_series
 
     series = monthly_series(daily, begin=begin)
-    rows = union_in_range(_weighted_rows(series, clean_holdings(holdings)), begin, end, bounds)
+    lots = stored_lots(holdings)
+    rows = union_in_range(_weighted_rows(series, with_capital(lots)), begin, end, bounds)
     # Totals join the (portfolio, month) sums, not every weighted row.
     sums = rows.groupBy("portfolio", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.sum("weighted_ytd").alias("weighted_ytd"),
         F.sum("weighted_drawdown").alias("weighted_drawdown"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    months = year_end_rows(sums).join(total_capital(holdings).select("portfolio", "total_capital"), "portfolio")
+    months = year_end_rows(sums).join(capital_of_lots(lots).select("portfolio", "total_capital"), "portfolio")
     return portfolio_years(months)
 
 
@@ -284,15 +304,15 @@ def backtest_by_class(daily: DataFrame, holdings: DataFrame, begin: date, end: d
     from peakline.operators.series import monthly_series
 
     series = monthly_series(daily, begin=begin, with_class=True)
-    held = clean_holdings(holdings)
-    rows = spread_hot_keys(held, series.select("asset", "date", "asset_class", "ytd_pct", "drawdown_pct"),
+    lots = stored_lots(holdings)
+    rows = spread_hot_keys(with_capital(lots), series.select("asset", "date", "asset_class", "ytd_pct", "drawdown_pct"),
                            "asset", ["portfolio"])
     year_ends = rows.where(in_backtest_range(begin, end, bounds) & (F.month("date") == 12))
     sums = year_ends.groupBy("portfolio", "asset_class", F.year("date").alias("year")).agg(
         F.sum(F.col("ytd_pct") * F.col("capital")).alias("weighted_ytd"),
         F.sum(F.col("drawdown_pct") * F.col("capital")).alias("weighted_drawdown"),
     )
-    totals = total_capital(holdings).select("portfolio", "total_capital")
+    totals = capital_of_lots(lots).select("portfolio", "total_capital")
     years = _as_percent_of_capital(sums.join(totals, "portfolio"))
     return years.groupBy("portfolio", "asset_class").agg(
         F.sum("return_pct").alias("total_return_pct"),
