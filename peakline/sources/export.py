@@ -8,80 +8,52 @@ shortest text that reads back as the same double, Java style: ``.0`` on
 whole numbers, scientific form (``1.0E-4``, ``1.2345E7``) below 0.001 or from
 10^7 up; a null is written ``null``.
 
-The number text is the only step Spark has no built-in for (its own
-double-to-string cast is not always shortest on every JVM), so it is a small
-Arrow-batched pandas UDF; dates and the line assembly stay JVM-side.
+Spark's own double-to-string cast is not the shortest on every JVM, so the number
+text is put together from built-in expressions, like the rest of the line.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
-
-
-def _double_text_function():
-    """Build the formatter from nested functions only.
-
-    Spark ships a UDF to its Python workers by pickling it; nested functions
-    travel by value, so workers need no copy of this package installed.
-    """
-    import math as _math
-    from decimal import Decimal as _Decimal
-
-    def double_text(x):
-        if x is None:
-            return "null"
-        if _math.isnan(x):
-            return "NaN"
-        if _math.isinf(x):
-            return "Infinity" if x > 0 else "-Infinity"
-        if x == 0:
-            return "-0.0" if _math.copysign(1.0, x) < 0 else "0.0"
-        sign = "-" if x < 0 else ""
-        _, digits, exponent = _Decimal(repr(abs(x))).as_tuple()
-        ds = "".join(map(str, digits)).rstrip("0")
-        exponent += len(digits) - len(ds)
-        ds = ds.lstrip("0")
-        point = len(ds) + exponent
-        if 1e-3 <= abs(x) < 1e7:
-            if point <= 0:
-                body = "0." + "0" * (-point) + ds
-            elif point >= len(ds):
-                body = ds + "0" * (point - len(ds)) + ".0"
-            else:
-                body = ds[:point] + "." + ds[point:]
-        else:
-            body = ds[0] + "." + (ds[1:] or "0") + "E" + str(point - 1)
-        return sign + body
-
-    return double_text
-
-
-double_text = _double_text_function()
-double_text.__doc__ = "Shortest round-trip text of a double in Java's ``Double.toString`` layout."
-
-
-def _number_text_udf():
-    fmt = _double_text_function()
-
-    def number_text_batch(values: pd.Series) -> pd.Series:
-        return values.map(fmt)
-
-    return pandas_udf(number_text_batch, StringType())
-
-
-_number_text = _number_text_udf()
 
 
 def number_text(c: Column) -> Column:
-    """Shortest Java-style text of a double column; ``null`` for nulls.
+    """Shortest text that reads back as the same double, in Java's layout; ``null`` for nulls.
 
-    Arrow hands nulls to pandas as NaN, so nulls are decided JVM-side.
+    The number is written with 15, 16 and 17 digits in turn, and the first text that
+    casts back to it gives its digits. 17 digits always do. Numbers closer to 0 than
+    1e-307 can have a digit more than they need.
     """
-    return F.when(c.isNull(), F.lit("null")).otherwise(_number_text(c))
+    size = F.abs(c)
+    texts = [F.format_string(f"%.{n - 1}e", size) for n in (15, 16, 17)]
+    text = F.when(texts[0].cast("double") == size, texts[0]).when(texts[1].cast("double") == size, texts[1]).otherwise(texts[2])
+
+    def layout(parts: Column) -> Column:
+        digits, point = parts["digits"], parts["point"]
+        plain = (
+            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= F.length(digits), F.concat(F.rpad(digits, point, "0"), F.lit(".0")))
+            .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+        )
+        rest = F.substring(digits, F.lit(2), F.length(digits))
+        scientific = F.concat(
+            F.left(digits, F.lit(1)), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest), F.lit("E"), (point - 1).cast("string")
+        )
+        return F.when((size >= 1e-3) & (size < 1e7), plain).otherwise(scientific)
+
+    # Such a text is one digit, a point, more digits, "e" and the exponent.
+    digits = F.regexp_replace(F.substring_index(text, "e", 1), r"\.|\.?0+$", "")
+    parts = F.struct(digits.alias("digits"), (F.substring_index(text, "e", -1).cast("int") + 1).alias("point"))
+    sign = F.when(c.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return (
+        F.when(c.isNull(), F.lit("null"))
+        .when(F.isnan(c), F.lit("NaN"))
+        .when(size == float("inf"), F.concat(sign, F.lit("Infinity")))
+        .when(size == 0, F.concat(sign, F.lit("0.0")))
+        # The array has one value: it works the parts out once and gives them a name.
+        .otherwise(F.concat(sign, F.transform(F.array(parts), layout)[0]))
+    )
 
 
 def _date_text(c: Column, sep: str) -> Column:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import re
+import struct
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import peakline.catalog as catalog
 from helpers import d
@@ -34,8 +39,36 @@ BASIC = [
      (12345000.0, "1.2345E7"), (9999999.0, "9999999.0"), (0.001, "0.001"), (166666.66666666666, "166666.66666666666"),
      (-2.5e-7, "-2.5E-7"), (None, "null")],
 )
-def test_double_text(value, text):
-    assert export.double_text(value) == text
+def test_number_text(spark, value, text):
+    row = spark.createDataFrame([(value,)], "x double").select(export.number_text(F.col("x")).alias("text")).first()
+    assert row["text"] == text
+
+
+def java_text(x: float) -> str:
+    """Python's shortest digits of a double, in Java's layout."""
+    sign, digits, exponent = Decimal(repr(x)).as_tuple()
+    ds = "".join(map(str, digits)).strip("0") or "0"
+    point = Decimal(repr(x)).adjusted() + 1
+    if x == 0:
+        body = "0.0"
+    elif 1e-3 <= abs(x) < 1e7:
+        body = f"{abs(Decimal(repr(x))):f}"
+        body = body.rstrip("0").rstrip(".") if "." in body else body
+        body += "" if "." in body else ".0"
+    else:
+        body = f"{ds[0]}.{ds[1:] or '0'}E{point - 1}"
+    return "-" * sign + body
+
+
+def test_number_text_is_shortest_and_reads_back(spark):
+    rng = random.Random(6)
+    values = [struct.unpack("<d", rng.randbytes(8))[0] for _ in range(3000)]
+    values += [round(rng.uniform(-200, 1e5), rng.randint(0, 9)) for _ in range(3000)] + [rng.uniform(-1, 1) * 10 ** rng.randint(-5, 9) for _ in range(9000)]
+    values += [0.0, -0.0, 1e23, 1e-307, 1.7976931348623157e308, 2.0**-44, 1e7, 1e-3, 9007199254740993.0]
+    values = [v for v in values if math.isfinite(v) and (v == 0 or abs(v) >= 1e-307)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", export.number_text(F.col("x")).alias("text")).collect()
+    assert [r["text"] for r in rows if float(r["text"]) != r["x"]] == []
+    assert [(r["text"], java_text(r["x"])) for r in rows if r["text"] != java_text(r["x"])] == []
 
 
 def test_monthly_and_yearly_lines(spark):
