@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from peakline.llm import line_chunks, near_copies, passages, repeated_bytes
 from peakline.llm.components import components
+from made_up import prose
 
 
 def _shingles(text: str | None) -> set:
@@ -70,6 +72,23 @@ def test_passages_are_found_with_changed_words(docs):
     assert {i for i, _ in found} == {9, 12, 21, 22, 23}
 
 
+def test_passages_with_a_tenth_of_the_words_changed_are_found(spark):
+    rng = random.Random(5)
+    rows, lengths = [], {}
+    for i in range(80):
+        lengths[i] = n = (60, 200)[i % 2]
+        passage = prose(100 + i, n).split()
+        edited = list(passage)
+        for place in range(rng.randrange(10), n, 10):
+            edited[place] = f"changed{place}"
+        rows += [(i, f"{prose(1000 + i, 80)} {' '.join(passage)} {prose(2000 + i, 50)}"), (500 + i, f"{prose(3000 + i, 60)} {' '.join(edited)} {prose(4000 + i, 70)}")]
+    found = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for size in (60, 200):
+        assert sum((500 + i, i) in found for i, n in lengths.items() if n == size) >= 0.9 * 40
+    for (later, earlier), r in found.items():
+        assert later == 500 + earlier and r.identity >= 0.8 and 50 <= r.n_words <= lengths[earlier] + 2
+
+
 def test_repeated_lines_go_and_the_rest_stays_as_it_was(spark):
     block = "\n".join(f"notice {i}" for i in range(40))
     rows = [(1, "first\n" + block + "\nlast"), (2, "other\nhead\n" + block), (3, None), (4, ""), (5, "a\n\nb\n"), (None, block), (6, "single")]
