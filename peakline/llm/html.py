@@ -51,6 +51,9 @@ COMMENT_NAMES = {"comment", "comments", "reply", "replies"}
 MAIN = {"article", "main"}
 #: An element with such a name is a wrapper if it holds at least this share of the text in articles, or else in main, or else on the page.
 WRAPPED = 0.75
+#: Within main text, ids are often made from headings ("related-work"). Such an element only goes if at least this share
+#: of its text is links, forms or comments, where a form counts as so many characters more.
+AGAINST, FORM = 0.5, 200
 
 
 @dataclass(eq=False)
@@ -60,6 +63,7 @@ class Node:
     aside: bool
     in_main: bool
     named: bool = False
+    doubtful: bool = False
     points: float = 0.0
     length: int = 0
     linked: int = 0
@@ -80,22 +84,25 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
     return False
 
 
-def _is_named_aside(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element is a form or has a name that speaks against main text."""
+def _is_named_aside(tag: str, attributes: str, in_main: bool) -> tuple[bool, bool]:
+    """Whether an element is a form or has a name that speaks against main text, and whether that name may come from a heading."""
     if tag == "form":
-        return True
+        return True, False
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return False, False
+    doubtful = False
     names = COMMENT_NAMES if tag == "article" else ASIDE_NAMES - ({"header", "form"} if in_main else set())
     for m in _ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if name in ("class", "id"):
             parts = {p.lower() for p in _PART.findall(value)}
             if parts & names or tag != "article" and {"side", "bar"} <= parts:
-                return True
+                if name == "class" or not in_main or tag == "article" or tag not in HEADINGS | {"section"} and parts <= names:
+                    return True, False
+                doubtful = tag not in HEADINGS
         elif name == "role" and value.lower() == "form":
-            return True
-    return False
+            return True, False
+    return doubtful, doubtful
 
 
 def _blocks(page: str) -> tuple[Node, list[tuple[Node, str]]]:
@@ -173,7 +180,7 @@ def _blocks(page: str) -> tuple[Node, list[tuple[Node, str]]]:
                 close(ENDS[tag], SCOPES - ENDS[tag])
             end_block()
         in_main = at.in_main or tag in MAIN
-        node = Node(tag, at, at.aside or _is_aside(tag, m[3], at.in_main), in_main, _is_named_aside(tag, m[3], at.in_main))
+        node = Node(tag, at, at.aside or _is_aside(tag, m[3], at.in_main), in_main, *_is_named_aside(tag, m[3], at.in_main))
         if not node.aside:
             at.children.append(node)
         if not m[3].endswith("/") or tag not in INLINE:
@@ -190,9 +197,25 @@ def _above(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
+def _is_against(node: Node) -> bool:
+    """Whether an element's text is mostly links, forms or elements that are named like asides."""
+    length = against = 0
+    rest = [(node, False)]
+    for n, aside in rest:
+        aside = aside or n.named and not n.doubtful
+        form = FORM * (n.tag == "form")
+        length += n.length + form
+        against += (n.length if aside else n.linked) + form
+        rest.extend((child, aside) for child in n.children)
+    return against >= AGAINST * length
+
+
 def _without_named(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
     """The blocks outside elements with aside names that are no wrappers; those elements leave the tree."""
     named = {id(n): n for holder, _ in blocks for n in _above(holder) if n.named}
+    for n in [n for n in named.values() if n.doubtful and not _is_against(n)]:
+        n.named = False
+        del named[id(n)]
     if not named:
         return blocks
     ranks = [max(("article" in tags) * 2, "main" in tags) for tags in ({n.tag for n in _above(h) if not (n.named and n.tag == "article")} for h, _ in blocks)]

@@ -112,6 +112,20 @@ def test_wrappers_with_aside_names_keep_the_main_text():
             assert html.main_text(page) == " ".join([words] * 4)
 
 
+def test_ids_made_from_headings_keep_their_sections():
+    words = "Long sentences, with commas, make an article what it is, and there are many of them here."
+    gone = [
+        f'<div class="ad"><p>{words}</p></div>', f'<div class="notice">{words}</div>', '<div id="share-buttons"><a href="/a">Share</a> <a href="/b">Send</a></div>',
+        f'<section id="discussion"><h2>Discussion</h2><div class="comment"><p>{words}</p></div></section>', f'<div id="comments"><p>{words}</p></div>',
+        '<section id="newsletter-signup"><p>Get our news.</p><form><input name="mail"></form></section>',
+    ]
+    for name in ("discussion", "related-work", "social-impact", "ad-hoc-networks", "share-price", "menu", "login-flow"):
+        for part in (f'<section id="{name}"><h2>Part</h2><p>{words}</p></section>', f'<h2 id="{name}">Part</h2><p>{words}</p>'):
+            for tag in ("article", "main"):
+                page = f"<body><nav>Home</nav><{tag}><h1>Top</h1><p>{words}</p>{part}{''.join(gone)}<p>{words}</p></{tag}></body>"
+                assert html.main_text(page) == f"Top {words} Part {words} {words}", (name, tag)
+
+
 def test_all_sections_and_articles_are_main_text():
     words = "Long sentences, with commas, make an article what it is, and there are many of them here."
     long, short, links = f"<p>{words}</p>" * 9, "<p>A short end.</p>", "<div><p><a href='/more'>More of this</a></p></div>"
