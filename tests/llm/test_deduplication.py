@@ -112,6 +112,13 @@ def test_short_runs_of_lines_go_whatever_stands_around_them(spark):
     assert found[5000].text == "same\nsame"
 
 
+def test_blank_lines_stay_and_rows_that_share_a_key_keep_their_own_lines(spark):
+    rows = [(1, "one\n\n\ntwo"), (2, "three\n\n\ns"), (3, "a\n\nb\n \nc"), (4, "x\na\n\nb\n \nc\ny"), (5, "a\nb"), (6, "\n\n\n"),
+            (9, "own 1\nown 2\nown 3"), (9, "a\n\nb\nleft")]
+    found = sorted((r.doc_id, r.text) for r in line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == sorted([*rows[:3], (4, "x\ny"), *rows[4:7], (9, "left")])
+
+
 def test_empty_tables(no_docs):
     for operator in (near_copies.near_copies, near_copies.drop_near_copies, repeated_bytes.drop_repeated_bytes, passages.repeated_passages, line_chunks.drop_repeated_chunks):
         assert operator(no_docs).isEmpty()
