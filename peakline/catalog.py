@@ -196,6 +196,11 @@ def asset_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return se.asset_risk_report(se.monthly_series(_monthly(spark, data_dir)))
 
 
+def loss_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loss of every asset, how deep it went and when the old peak was reached again."""
+    return se.loss_recoveries(_daily(spark, data_dir))
+
+
 def yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly points of 2000 to 2019 with class, return, drawdown and worst episode."""
     return _yearly(spark, data_dir)

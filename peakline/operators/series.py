@@ -385,3 +385,34 @@ def asset_yearly_returns(daily: DataFrame) -> DataFrame:
         pct_change(F.col("last.price"), F.col("first.price")).alias("return_pct"),
         "n_days",
     )
+
+
+def loss_recoveries(daily: DataFrame) -> DataFrame:
+    """Every loss of every asset: its depth, and how long it took to reach the old peak again.
+
+    Only prices above 0 count. A loss is a run of rows priced below their peak. Its
+    ``recovery_date`` is that of the row that ends it, null if there is none yet;
+    ``days_under`` then runs to the asset's last row.
+    """
+    rows = with_running_peak(daily.where(F.col("price") > 0).select("asset", "date", "price"))
+    rows = rows.withColumn("under", F.col("price") < F.col("peak"))
+    # Rows at the peak before this one: equal for all rows of a loss and for the row that ends it.
+    earlier = _ordered(ASSET).rowsBetween(Window.unboundedPreceding, -1)
+    run = F.count(F.when(~F.col("under"), 1)).over(earlier)
+    loss = rows.withColumn("run", run).groupBy("asset", "run").agg(
+        F.min(F.when(F.col("under"), F.col("date"))).alias("start_date"),
+        F.min(F.when(F.col("under"), F.struct("price", "date", "peak", "peak_date"))).alias("trough"),
+        F.max(F.when(~F.col("under"), F.col("date"))).alias("recovery_date"),
+        F.max("date").alias("last_date"),
+    )
+    return loss.where(F.col("start_date").isNotNull()).select(
+        "asset",
+        "start_date",
+        F.col("trough.peak").alias("peak"),
+        F.col("trough.peak_date").alias("peak_date"),
+        F.col("trough.date").alias("trough_date"),
+        F.col("trough.price").alias("trough_price"),
+        ((F.col("trough.peak") - F.col("trough.price")) / F.col("trough.peak") * 100).alias("drawdown_pct"),
+        "recovery_date",
+        F.date_diff("last_date", "start_date").alias("days_under"),
+    )

@@ -205,3 +205,25 @@ SELECT asset, CAST(year(date) AS INTEGER) AS year,
        count(*) AS n_days
 FROM daily GROUP BY asset, year(date)"""
 )
+
+LOSS_RECOVERIES = (
+    "WITH "
+    + DAILY_PRICES_CTE
+    + """,
+priced AS (
+  SELECT asset, date, price, max(price) OVER (PARTITION BY asset ORDER BY date) AS peak FROM daily WHERE price > 0
+), peaks AS (
+  SELECT *, min(date) OVER (PARTITION BY asset, peak) AS peak_date, max(date) OVER (PARTITION BY asset) AS last_date,
+         lag(price < peak) OVER (PARTITION BY asset ORDER BY date) AS was_under
+  FROM priced
+), starts AS (
+  SELECT s.asset, s.date AS start_date, s.peak, s.peak_date, s.last_date, min(r.date) AS recovery_date
+  FROM peaks s LEFT JOIN priced r ON r.asset = s.asset AND r.date > s.date AND r.price >= s.peak
+  WHERE s.price < s.peak AND NOT s.was_under GROUP BY ALL
+)
+SELECT s.asset, start_date, s.peak, s.peak_date, arg_min(p.date, (p.price, p.date)) AS trough_date, min(p.price) AS trough_price,
+       (s.peak - min(p.price)) / s.peak * 100 AS drawdown_pct, recovery_date,
+       CAST(coalesce(recovery_date, last_date) - start_date AS INTEGER) AS days_under
+FROM starts s JOIN priced p ON p.asset = s.asset AND p.date >= start_date AND p.date < coalesce(recovery_date, last_date + 1)
+GROUP BY s.asset, start_date, s.peak, s.peak_date, recovery_date, last_date"""
+)

@@ -40,6 +40,7 @@ def all_sql() -> dict[str, str]:
         "worst_drawdown_report": se.WORST_DRAWDOWN_REPORT,
         "max_drawdown_report": se.MAX_DRAWDOWN_REPORT,
         "asset_risk_report": se.ASSET_RISK_REPORT,
+        "loss_recoveries": se.LOSS_RECOVERIES,
         "yearly_series": se.YEARLY_SERIES,
         "asset_yearly_returns": se.ASSET_YEARLY_RETURNS,
         "total_capital": pf.TOTAL_CAPITAL,

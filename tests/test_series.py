@@ -275,3 +275,18 @@ def test_no_query_on_sampled_series_moves_daily_rows(spark, data_root):
     for query in (catalog.monthly_series, catalog.yearly_series, catalog.backtest):
         plan = query(spark, data)._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"hashpartitioning\(asset#\d+, date#\d+", plan)
+
+
+def test_losses_end_where_the_old_peak_is_reached(spark):
+    prices = [5, 10, 8, 6, 6, 0, 10, 12, 11, 9, 13, 12, 12.5]
+    rows = [(a, dt.date(2001, 1, i + 1), p * k, True) for a, k in (("a", 1.0), ("b", 7.0)) for i, p in enumerate(prices)]
+    found = se.loss_recoveries(spark.createDataFrame(rows, "asset string, date date, price double, price_valid boolean")).collect()
+    day = {i: dt.date(2001, 1, i) for i in range(1, 14)}
+    for asset, k in (("a", 1.0), ("b", 7.0)):
+        got = sorted((r["start_date"], r["peak"] / k, r["peak_date"], r["trough_date"], r["trough_price"] / k, round(r["drawdown_pct"], 9), r["recovery_date"], r["days_under"])
+                     for r in found if r["asset"] == asset)
+        assert got == [
+            (day[3], 10, day[2], day[4], 6, 40, day[7], 4),
+            (day[9], 12, day[8], day[10], 9, 25, day[11], 2),
+            (day[12], 13, day[11], day[12], 12, round(100 / 13, 9), None, 1),
+        ]
