@@ -22,6 +22,7 @@ CHUNK_BYTES = 2 << 20
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT_BYTE = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _P = np.uint64(0x9E3779B97F4A7C15)
@@ -133,10 +134,10 @@ def texts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 def byte_runs(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes end to end, where each text starts, and a hash of the ``length`` bytes from each place on.
 
-    Runs near the end of a text reach into the next one; callers leave them out.
+    Upper and lower case differ here. Runs near the end of a text reach into the next one; callers leave them out.
     """
     data, at = text_bytes(column)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_P, len(data)), out=sums[1:])
+    np.cumsum(_EXACT_BYTE[data] * _powers(_P, len(data)), out=sums[1:])
     n = max(len(data) - length + 1, 0)
     return data, at, mix((sums[length : length + n] - sums[:n]) * _powers(_P_INVERSE, n))

@@ -3,7 +3,7 @@
 A byte is removed when it lies in a string of 50 bytes that also starts in a
 document with a smaller key. Every such string holds an anchor, the run of 16
 bytes whose hash is smallest in it, so equal strings have equal anchors. The
-surroundings of an anchor hold every string that it stands for.
+surroundings of an anchor are the strings that it stands for, end to end.
 
 The surroundings of anchors that several documents have form a collection. It
 is dealt out by anchor, and each part is built column-wise, from the last
@@ -15,7 +15,7 @@ arrays in sequence. Neighbours with a common prefix of 50 bytes are repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peakline.llm.batches import byte_runs, chunks
+from peakline.llm.batches import byte_runs, chunks, mix
 from peakline.llm.steps import key_filter, stored
 
 #: Bytes of a repeated string and of an anchor, and the places that an anchor can have in a string.
@@ -32,49 +32,74 @@ LENGTH, ANCHOR = 50, 16
 PLACES = LENGTH - ANCHOR + 1
 #: Members of the collection that are built together; one anchor's members are never parted.
 MEMBERS = 1 << 17
+#: Bytes of text whose anchors are sought at a time; one longer text is taken whole.
+TEXT_BYTES = 1 << 19
+_HALF = np.uint64(32)
 
 
-def _least(hashes: np.ndarray) -> np.ndarray:
-    """For each place, the first smallest of the ``PLACES`` hashes from there on."""
-    least, span = np.arange(len(hashes)), 1
+def _anchors(data: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the anchors, and where the first and the last string that each stands for start."""
+    # The upper half of a hash and its place in one number: of equal hashes the first counts.
+    least = hashes >> _HALF << _HALF | np.arange(len(hashes), dtype=np.uint64)
+    span = 1
     while span < PLACES:
         step = min(span, PLACES - span)
-        left, right = least[: len(least) - step], least[step:]
-        least = np.where(hashes[right] < hashes[left], right, left)
+        least = np.minimum(least[:-step], least[step:])
         span += step
-    return least
+    whole = np.ones(len(least), bool)
+    across = (at[1:, None] - np.arange(1, LENGTH)).ravel()
+    whole[across[(across >= 0) & (across < len(whole))]] = False
+    starts = np.flatnonzero(whole)
+    places = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.flatnonzero(np.diff(places, prepend=-1))
+    return places[new], starts[new], starts[np.append(new[1:], len(starts))[: len(new)] - 1]
 
 
-def anchors(rows: DataFrame, known=None) -> DataFrame:
-    """Every anchor of every text: doc_id, version, anchor; with ``known``, only anchors it lets pass, with their surroundings.
+#: What is known of each anchor; ``around`` are the strings that it stands for, end to end.
+_FIELDS = {
+    "doc_id": "long", "version": "long", "anchor": "long", "member": "long",
+    "start": "int", "before": "int", "size": "int", "around": "binary",
+}
 
-    ``start`` is where the surroundings lie in the text, ``before`` how many
-    bytes of them precede the anchor.
+
+def anchors(rows: DataFrame, fields: list[str], known: str = "", passes: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Every anchor of every text, or those whose value of ``known`` passes.
+
+    ``around`` are the bytes of all strings that the anchor stands for,
+    ``start`` is where they lie in the text, ``size`` how many there are and
+    ``before`` how many of them precede the anchor. Equal surroundings of an
+    anchor have the same ``member``.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for c in chunks(batches):
+        for c in chunks(batches, size=TEXT_BYTES):
             data, at, hashes = byte_runs(c.column("text"), ANCHOR)
             if len(data) < LENGTH:
                 continue
-            owner = np.repeat(np.arange(c.num_rows), np.diff(at))
-            first = np.arange(len(data) - LENGTH + 1)
-            places = np.unique(_least(hashes)[first + LENGTH <= at[owner[first] + 1]])
-            values = hashes[places].view(np.int64)
-            if known:
-                keep = known(values)
-                places, values = places[keep], values[keep]
-            own = owner[places]
-            out = {"doc_id": c.column("doc_id").take(pa.array(own)), "version": c.column("version").take(pa.array(own)), "anchor": pa.array(values)}
-            if known:
-                low, high = np.maximum(places - PLACES + 1, at[own]), np.minimum(places + LENGTH, at[own + 1])
+            places, low, high = _anchors(data, at, hashes)
+            high = high + LENGTH
+            out = {"anchor": hashes[places].view(np.int64)}
+            if "member" in fields:
+                member = ((places - low) * 128 + high - low).astype(np.uint64)
+                for part in (low, low + ANCHOR, low + 2 * ANCHOR, high - 3 * ANCHOR, high - 2 * ANCHOR, high - ANCHOR):
+                    member = mix(member ^ hashes[part])
+                out["member"] = member.view(np.int64)
+            if passes:
+                keep = passes(out[known])
+                places, low, high = places[keep], low[keep], high[keep]
+                out = {name: values[keep] for name, values in out.items()}
+            own = np.searchsorted(at, places, "right") - 1
+            out |= {"start": (low - at[own]).astype(np.int32), "before": (places - low).astype(np.int32), "size": (high - low).astype(np.int32)}
+            columns = {name: pa.array(values) for name, values in out.items()}
+            for name in {"doc_id", "version"} & set(fields):
+                columns[name] = c.column(name).take(pa.array(own))
+            if "around" in fields:
                 ends = np.concatenate([[0], np.cumsum(high - low)])
                 around = data[np.arange(ends[-1]) - np.repeat(ends[:-1] - low, high - low)]
-                out["start"], out["before"] = pa.array((low - at[own]).astype(np.int32)), pa.array((places - low).astype(np.int32))
-                out["around"] = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(around)])
-            yield pa.RecordBatch.from_pydict(out)
+                columns["around"] = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(around)])
+            yield pa.RecordBatch.from_pydict({name: columns[name] for name in fields})
 
-    return rows.mapInArrow(found, "doc_id long, version long, anchor long" + (", start int, before int, around binary" if known else ""))
+    return rows.mapInArrow(found, ", ".join(f"{name} {_FIELDS[name]}" for name in fields))
 
 
 def _range_minimum(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -116,13 +141,21 @@ def repeats(around: pa.Array, before: np.ndarray, keys: np.ndarray) -> np.ndarra
 
 
 def _built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members sorted by anchor, built some anchors at a time."""
+    """Members sorted by anchor, built some anchors at a time; only those with repeated strings are returned.
+
+    An anchor with one member has nothing to compare: its strings are repeated if several documents have them.
+    """
 
     def build(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if table.num_rows:
-            masks = repeats(table["around"].combine_chunks(), np.asarray(table["before"]).astype(np.int64), np.asarray(table["first"]))
-            out = table.select(["anchor", "member", "first"]).append_column("strings", pa.array(masks))
-            yield from out.combine_chunks().to_batches()
+        anchor, several = np.asarray(table["anchor"]), np.asarray(table["first"]) < np.asarray(table["last"])
+        again = anchor[1:] == anchor[:-1]
+        compared = np.append(again, False) | np.append(False, again)
+        masks = np.zeros(len(anchor), np.int64)
+        if compared.any():
+            own = table.filter(pa.array(compared)).combine_chunks()
+            masks[compared] = repeats(own["around"].combine_chunks(), np.asarray(own["before"]).astype(np.int64), np.asarray(own["first"]))
+        out = table.select(["anchor", "member", "first"]).append_column("strings", pa.array(masks))
+        yield from out.filter(pa.array(several | (masks != 0))).combine_chunks().to_batches()
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -181,15 +214,16 @@ def drop_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text"
     copies = stored(copies, "copied-texts")
     own = stored(rows.where((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull()).join(copies, ["doc_id", "version"], "left_anti"), "own-texts")
 
-    shared = anchors(own).groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    entries = anchors(own, key_filter(stored(shared.select("anchor"), "shared-anchors"), "anchor"))
-    member = F.xxhash64("around", "before").alias("member")
-    members = stored(entries.groupBy("anchor", "before", "around").agg(F.min("doc_id").alias("first")).withColumn("member", member), "anchor-members")
+    shared = anchors(own, ["doc_id", "anchor"]).groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    in_several = key_filter(stored(shared.select("anchor"), "shared-anchors"), "anchor")
+    members = anchors(own, ["doc_id", "anchor", "member", "before", "around"], "anchor", in_several).groupBy("anchor", "member", "before", "around")
+    members = members.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     built = members.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_built, "anchor long, member long, first long, strings long")
     built = stored(built, "anchor-strings")
-    whole = F.expr(f"shiftleft(1L, octet_length(around) - {LENGTH} + 1) - 1")
-    places = entries.select("doc_id", "version", "start", "anchor", member, whole.alias("whole")).join(built.hint("merge"), ["anchor", "member"])
-    places = places.withColumn("strings", F.when(F.col("doc_id") > F.col("first"), F.col("whole")).otherwise(F.col("strings"))).where("strings <> 0")
+    places = anchors(own, ["doc_id", "version", "start", "anchor", "member", "size"], "member", key_filter(built, "member"))
+    places = places.join(built.hint("merge"), ["anchor", "member"])
+    whole = F.expr(f"shiftleft(1L, size - {LENGTH} + 1) - 1")
+    places = places.withColumn("strings", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(F.col("strings"))).where("strings <> 0")
     removed = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "strings")).alias("strings"))
     removed = stored(removed.withColumn("copy", F.lit(False)).unionByName(copies, allowMissingColumns=True), "removed-strings")
 

@@ -15,6 +15,8 @@ from peakline.plans.storage import checkpoint_root, persist
 
 #: Bits of the filter that goes before a join of texts; 4 MB whatever the size of the tables.
 FILTER_BITS = 1 << 25
+#: Spark's setting that removes shuffle files at the end of each query.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Bits in one value of Spark's bitmap functions.
 _BUCKET_BITS = 32768
 
@@ -23,9 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the session's shared checkpoint folder and read back.
 
     Later steps read files instead of recomputing, so a lost executor costs
-    only the step that was running.
+    only the step that was running. Nothing needs the step's shuffle files once
+    it is written, so Spark is told to remove them.
     """
-    return persist(df, checkpoint_root(df.sparkSession), name)
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return persist(df, checkpoint_root(df.sparkSession), name)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def key_filter(keys: DataFrame, key: str) -> Callable[[np.ndarray], np.ndarray]:
