@@ -16,6 +16,7 @@ arrays in sequence. Neighbours with a common prefix of 50 bytes are repeats.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ LENGTH, ANCHOR = 50, 16
 PLACES = LENGTH - ANCHOR + 1
 #: Members of the collection that are built together; one anchor's members are never parted.
 MEMBERS = 1 << 17
+#: Parts of the collection that are built one after the other, so that only one part's surroundings are on disk.
+PARTS = 2
 #: Bytes of text whose anchors are sought at a time; one longer text is taken whole.
 TEXT_BYTES = 1 << 19
 _HALF = np.uint64(32)
@@ -216,10 +219,13 @@ def drop_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     shared = anchors(own, ["doc_id", "anchor"]).groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     in_several = key_filter(stored(shared.select("anchor"), "shared-anchors"), "anchor")
-    members = anchors(own, ["doc_id", "anchor", "member", "before", "around"], "anchor", in_several).groupBy("anchor", "member", "before", "around")
-    members = members.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    built = members.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_built, "anchor long, member long, first long, strings long")
-    built = stored(built, "anchor-strings")
+    parts = []
+    for part in range(PARTS):
+        mine = anchors(own, ["doc_id", "anchor", "member", "before", "around"], "anchor", lambda a, part=part: in_several(a) & (a % PARTS == part))
+        members = mine.groupBy("anchor", "member", "before", "around").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        members = members.repartition("anchor").sortWithinPartitions("anchor")
+        parts.append(stored(members.mapInArrow(_built, "anchor long, member long, first long, strings long"), "anchor-strings"))
+    built = reduce(DataFrame.unionAll, parts)
     places = anchors(own, ["doc_id", "version", "start", "anchor", "member", "size"], "member", key_filter(built, "member"))
     places = places.join(built.hint("merge"), ["anchor", "member"])
     whole = F.expr(f"shiftleft(1L, size - {LENGTH} + 1) - 1")
