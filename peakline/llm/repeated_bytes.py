@@ -33,6 +33,8 @@ LENGTH, ANCHOR = 50, 16
 PLACES = LENGTH - ANCHOR + 1
 #: Members of the collection that are built together; one anchor's members are never parted.
 MEMBERS = 1 << 17
+#: Bits of the filters for anchors, of which there is one for about 18 bytes of text; 32 MB whatever the size of the tables.
+ANCHOR_BITS = 1 << 28
 #: Parts of the collection that are built one after the other, so that only one part's surroundings are on disk.
 PARTS = 2
 #: Bytes of text whose anchors are sought at a time; one longer text is taken whole.
@@ -218,7 +220,7 @@ def drop_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text"
     own = stored(rows.where((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull()).join(copies, ["doc_id", "version"], "left_anti"), "own-texts")
 
     shared = anchors(own, ["doc_id", "anchor"]).groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    in_several = key_filter(stored(shared.select("anchor"), "shared-anchors"), "anchor")
+    in_several = key_filter(stored(shared.select("anchor"), "shared-anchors"), "anchor", ANCHOR_BITS)
     parts = []
     for part in range(PARTS):
         mine = anchors(own, ["doc_id", "anchor", "member", "before", "around"], "anchor", lambda a, part=part: in_several(a) & (a % PARTS == part))
@@ -226,7 +228,7 @@ def drop_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text"
         members = members.repartition("anchor").sortWithinPartitions("anchor")
         parts.append(stored(members.mapInArrow(_built, "anchor long, member long, first long, strings long"), "anchor-strings"))
     built = reduce(DataFrame.unionAll, parts)
-    places = anchors(own, ["doc_id", "version", "start", "anchor", "member", "size"], "member", key_filter(built, "member"))
+    places = anchors(own, ["doc_id", "version", "start", "anchor", "member", "size"], "member", key_filter(built, "member", ANCHOR_BITS))
     places = places.join(built.hint("merge"), ["anchor", "member"])
     whole = F.expr(f"shiftleft(1L, size - {LENGTH} + 1) - 1")
     places = places.withColumn("strings", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(F.col("strings"))).where("strings <> 0")

@@ -37,20 +37,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def key_filter(keys: DataFrame, key: str) -> Callable[[np.ndarray], np.ndarray]:
+def key_filter(keys: DataFrame, key: str, n_bits: int = FILTER_BITS) -> Callable[[np.ndarray], np.ndarray]:
     """A test that every value of a 64-bit key column passes and most others fail.
 
     It is a bitmap of the hashed keys, so its size does not depend on theirs.
     """
-    place = F.pmod(F.col(key), F.lit(FILTER_BITS)) + 1
+    place = F.pmod(F.col(key), F.lit(n_bits)) + 1
     marked = keys.select(place.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-    bits = np.zeros((FILTER_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
+    bits = np.zeros((n_bits // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
     for r in marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect():
         bits[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
     bits = bits.ravel()
 
     def passes(values: np.ndarray) -> np.ndarray:
-        at = values % FILTER_BITS
+        at = values % n_bits
         return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
     return passes
