@@ -117,6 +117,14 @@ def test_apply_allocations_example(spark):
     assert out[1]["weighted_drawdown"] == 0.0 and close(out[1]["weighted_return"], 16.665)
 
 
+def test_apply_allocations_copies_no_candidate_before_the_join(spark, two_assets):
+    yearly = se.yearly_series(two_assets, 2000, 2100)
+    cands = spark.range(3000).selectExpr("id AS chain", "id % 7 AS candidate", "1000.0D + id AS w_stock", "2000.0D AS w_bond", "1.0D AS w_other")
+    out = al.apply_allocations(yearly, cands, salts=50)
+    assert "Generate" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.count() == out.select("chain", "asset", "date").distinct().count() == 3000 * yearly.count()
+
+
 def test_allocation_totals_equal_row_level_sums(spark, two_assets):
     yearly = se.yearly_series(two_assets, 2000, 2100)
     cands = spark.createDataFrame([(1, 0, 2500.0, 8000.0, -500.0), (1, 1, 0.0, 0.0, 0.0)], CAND_SCHEMA)
