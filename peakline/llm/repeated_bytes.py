@@ -99,9 +99,10 @@ def anchors(rows: DataFrame, fields: list[str], known: str = "", passes: Callabl
             for name in {"doc_id", "version"} & set(fields):
                 columns[name] = c.column(name).take(pa.array(own))
             if "around" in fields:
-                ends = np.concatenate([[0], np.cumsum(high - low)])
-                around = data[np.arange(ends[-1]) - np.repeat(ends[:-1] - low, high - low)]
-                columns["around"] = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(around)])
+                ends = np.concatenate([[0], np.cumsum(high - low)]).astype(np.int32)
+                at_byte = np.repeat((low - ends[:-1]).astype(np.int32), high - low)
+                at_byte += np.arange(ends[-1], dtype=np.int32)
+                columns["around"] = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(data[at_byte])])
             yield pa.RecordBatch.from_pydict({name: columns[name] for name in fields})
 
     return rows.mapInArrow(found, ", ".join(f"{name} {_FIELDS[name]}" for name in fields))
@@ -125,8 +126,9 @@ def repeats(around: pa.Array, before: np.ndarray, keys: np.ndarray) -> np.ndarra
     sizes, data = np.diff(offsets), np.frombuffer(around.buffers()[2], np.uint8)
     columns = np.zeros((width, n), np.uint8)
     shift = PLACES - 1 - before  # anchors stand in one column
-    within = np.arange(sizes.sum()) - np.repeat(offsets[:-1] - offsets[0], sizes)
-    columns[within + np.repeat(shift, sizes), np.repeat(np.arange(n), sizes)] = data[offsets[0] : offsets[-1]]
+    for column in range(width):  # one at a time: places of all bytes would take many times the memory of the bytes
+        inside = np.flatnonzero((column >= shift) & (column < shift + sizes))
+        columns[column, inside] = data[offsets[inside] + column - shift[inside]]
     order, common, removed = np.arange(n), np.zeros(n, np.uint8), np.zeros(n, np.int64)
     for column in range(width - 1, -1, -1):
         symbols = columns[column][order]

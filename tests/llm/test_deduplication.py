@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import functions as F
 
@@ -64,6 +68,17 @@ def test_repeated_bytes_match_brute_force(docs):
     assert sorted(map(repr, wanted)) == sorted(repr((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))) for r in found)
 
 
+def test_comparing_repeated_strings_takes_little_more_memory_than_they_do():
+    n, size = 40_000, repeated_bytes.PLACES - 1 + repeated_bytes.LENGTH
+    around = pa.array([f"{i % (n // 2):0{size}d}".encode() for i in range(n)], pa.binary())
+    tracemalloc.start()
+    found = repeated_bytes.repeats(around, np.full(n, repeated_bytes.PLACES - 1), np.arange(n))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found[n // 2 :] == (1 << repeated_bytes.PLACES) - 1).all()
+    assert peak < 8 * n * size
+
+
 def test_passages_are_found_with_changed_words(docs):
     found = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(docs).collect()}
     shared = found[21, 20]
