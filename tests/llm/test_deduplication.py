@@ -104,6 +104,36 @@ def test_passages_with_a_tenth_of_the_words_changed_are_found(spark):
         assert later == 500 + earlier and r.identity >= 0.8 and 50 <= r.n_words <= lengths[earlier] + 2
 
 
+def _with_parts_elsewhere(i: int, n: int, change: int = 0) -> list[tuple]:
+    """A passage that documents 2 and 5 of a group share, while its parts stand in all others."""
+    passage = prose(10_000 + i, n).split()
+    edited = [f"changed{j}" if change and j % change == i % change else word for j, word in enumerate(passage)]
+    parts = [passage[: n * 2 // 3], passage[n // 3 :], passage, passage[: n * 2 // 3], passage[n // 3 :], edited]
+    return [(100 * j + i, f"{prose(20_000 + 100 * j + i, 60)} {' '.join(part)} {prose(30_000 + 100 * j + i, 60)}") for j, part in enumerate(parts)]
+
+
+def test_passages_whose_parts_stand_in_other_documents_are_found(spark):
+    rows = [row for i in range(40) for row in _with_parts_elsewhere(i, 50 + i % 20)]
+    found = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(40):
+        r = found[500 + i, 200 + i]
+        assert (r.first_word, r.other_first_word, r.n_words, r.identity) == (60, 60, 50 + i % 20, 1.0)
+
+
+def test_every_run_of_fifty_equal_words_is_in_a_passage(spark):
+    rng, parts = random.Random(8), [prose(50 + i, 25).split() for i in range(12)]
+    rows = [(i, " ".join(w for _ in range(rng.randrange(12)) for w in rng.choice(parts)[rng.randrange(6) :])) for i in range(150)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    first: dict[tuple, int] = {}
+    for key, text in rows:
+        words = text.split()
+        for at in range(len(words) - 49):
+            other = first.setdefault(tuple(words[at : at + 50]), key)
+            assert other == key or any(
+                (r.doc_id, r.other_id) == (key, other) and r.first_word <= at and at + 50 <= r.first_word + r.n_words for r in found
+            )
+
+
 def test_repeated_lines_go_and_the_rest_stays_as_it_was(spark):
     block = "\n".join(f"notice {i}" for i in range(40))
     rows = [(1, "first\n" + block + "\nlast"), (2, "other\nhead\n" + block), (3, None), (4, ""), (5, "a\n\nb\n"), (None, block), (6, "single")]
